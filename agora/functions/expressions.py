@@ -62,6 +62,24 @@ def code_points(text: Column | str) -> Column:
     return F.char_length(text).cast("bigint")
 
 
+# White space as the text checks define it: space, tab, newline, carriage return.
+WHITE_SPACE = r"[ \t\n\r]"
+
+
+def simple_lower(text: Column | str) -> Column:
+    """Unicode simple lowercase mapping, one code point at a time.
+
+    Spark's ``lower`` applies the full mapping, which differs from the simple one only for
+    dotted capital I (to two code points) and capital sigma (context-dependent final form).
+    """
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
+
+
+def strip_space(text: Column | str) -> Column:
+    """Remove white space at both ends."""
+    return F.regexp_replace(text, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+
+
 def squash_space(text: Column | str) -> Column:
     """Lowercase, turn each run of white space into one space and trim both ends."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[ \t\n\r]+", " "))
+    return strip_space(F.regexp_replace(simple_lower(text), f"{WHITE_SPACE}+", " "))

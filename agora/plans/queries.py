@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import metrics, relations
+from agora.operators import activity, content, metrics, quality, relations
 from agora.sources.store import read_store, read_table
 
 
@@ -59,3 +59,118 @@ def rows_outside_month(spark: SparkSession, root: str) -> DataFrame:
     return metrics.rows_outside_month(
         read_table(spark, root, "forum_users"), read_table(spark, root, "forum_content"),
         read_table(spark, root, "activity_logs"), read_table(spark, root, "raw_events"))
+
+
+def _tables(spark: SparkSession, root: str):
+    return read_store(spark, root)
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(_tables(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(_tables(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_keys(_tables(spark, root))
+
+
+def check_max_length(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_max_length(_tables(spark, root))
+
+
+def integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.integrity_report(_tables(spark, root))
+
+
+def content_subtype_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return quality.content_subtype_mismatches(_tables(spark, root))
+
+
+def unlinked_content(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unlinked_content(_tables(spark, root))
+
+
+def message_topic_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return quality.message_topic_anomalies(_tables(spark, root))
+
+
+def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return activity.daily_active_users(t.logs, t.users)
+
+
+def action_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return activity.action_counts_by_day(t.logs, t.actions)
+
+
+def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return activity.user_activity_summary(t.logs, t.users)
+
+
+def registration_funnel(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return activity.registration_funnel(t.users, t.logs)
+
+
+def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return activity.signup_cohort_retention(t.users, t.logs)
+
+
+def failed_attempts_by_user(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return activity.failed_attempts_by_user(t.logs, t.users)
+
+
+def users_without_activity(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return activity.users_without_activity(t.users, t.logs)
+
+
+def activity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return activity.activity_sessions(read_table(spark, root, "activity_logs"))
+
+
+def login_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return activity.login_sessions(read_table(spark, root, "activity_logs"))
+
+
+def topic_stats(spark: SparkSession, root: str) -> DataFrame:
+    return content.topic_stats(_tables(spark, root))
+
+
+def top_topics(spark: SparkSession, root: str) -> DataFrame:
+    return content.top_topics(_tables(spark, root))
+
+
+def top_posters(spark: SparkSession, root: str) -> DataFrame:
+    return content.top_posters(_tables(spark, root))
+
+
+def anonymous_share_by_topic(spark: SparkSession, root: str) -> DataFrame:
+    return content.anonymous_share_by_topic(_tables(spark, root))
+
+
+def deletions_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return content.deletions_by_day(read_table(spark, root, "forum_content"))
+
+
+def message_length_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return content.message_length_by_day(_tables(spark, root))
+
+
+def duplicate_messages(spark: SparkSession, root: str) -> DataFrame:
+    return content.duplicate_messages(read_table(spark, root, "forum_messages"))
+
+
+def email_domain_counts(spark: SparkSession, root: str) -> DataFrame:
+    return content.email_domain_counts(read_table(spark, root, "forum_users"))
+
+
+def username_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return content.username_collisions(read_table(spark, root, "forum_users"))
