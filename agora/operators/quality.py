@@ -101,6 +101,31 @@ def integrity_report(tables: Tables) -> DataFrame:
                    check_max_length(tables)])
 
 
+def check_new_rows(stored: Tables, new: Tables) -> DataFrame:
+    """Violations that appending ``new`` to ``stored`` would add, at a cost that follows ``new``.
+
+    Stored rows enter only through semi joins against the new rows' values, so an old
+    violation elsewhere in the store is not reported again.
+    """
+    old, fresh = stored.by_name(), new.by_name()
+    parts = [check_not_null(new), check_max_length(new)]
+    for table, column in UNIQUE:
+        values = fresh[table].select(column).where(F.col(column).isNotNull())
+        clash = old[table].select(column).join(values.distinct(), column, "left_semi").unionByName(values)
+        parts.append(clash.groupBy(F.col(column).cast("string").alias("key")).agg(F.count("*").alias("n"))
+                     .where(F.col("n") > 1).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                                                   F.lit("unique").alias("rule"), "key", "n"))
+    for child, ccol, parent, pcol in FOREIGN_KEYS:
+        values = fresh[child].where(F.col(ccol).isNotNull()).groupBy(F.col(ccol).alias("value")).agg(
+            F.count("*").alias("n"))
+        parents = old[parent].select(F.col(pcol).alias("value")).unionByName(fresh[parent].select(F.col(pcol).alias("value")))
+        parts.append(values.join(parents.join(values.select("value"), "value", "left_semi").distinct(), "value", "left_anti")
+                     .select(F.lit(child).alias("table_name"), F.lit(ccol).alias("column_name"),
+                             F.lit("foreign_key").alias("rule"), F.col("value").cast("string").alias("key"),
+                             F.col("n").cast("bigint")))
+    return _union(parts)
+
+
 def require_valid(tables: Tables, what: str = "store") -> None:
     """Raise when the integrity report finds any violation."""
     found = integrity_report(tables).limit(20).collect()

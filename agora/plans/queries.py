@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import activity, content, metrics, quality, relations
+from agora.operators import activity, content, ingest, metrics, quality, relations
 from agora.sources.store import read_store, read_table
 
 
@@ -174,3 +174,53 @@ def email_domain_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def username_collisions(spark: SparkSession, root: str) -> DataFrame:
     return content.username_collisions(read_table(spark, root, "forum_users"))
+
+
+def _prepared(spark: SparkSession, root: str):
+    tables = _tables(spark, root)
+    return tables, ingest.prepared_events(read_table(spark, root, "raw_events"), tables)
+
+
+def _numbered(spark: SparkSession, root: str):
+    tables, prepared = _prepared(spark, root)
+    return ingest.number_events(prepared, *ingest.next_ids(tables))
+
+
+def resolve_action_ids(spark: SparkSession, root: str) -> DataFrame:
+    events = relations.once(read_table(spark, root, "raw_events").select("event_seq", "action"), "event_seq")
+    return ingest.resolve_action_ids(events, read_table(spark, root, "action_types")).select(
+        "event_seq", "action", "action_id")
+
+
+def flag_logged_in(spark: SparkSession, root: str) -> DataFrame:
+    events = relations.once(read_table(spark, root, "raw_events").select("event_seq", "user_id"), "event_seq")
+    return ingest.flag_logged_in(events, read_table(spark, root, "forum_users")).select(
+        "event_seq", "user_id", "is_logged_in")
+
+
+def authorize_events(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.authorize_events(read_table(spark, root, "raw_events"), read_table(spark, root, "forum_users"))
+
+
+def event_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.event_rejects(_prepared(spark, root)[1])
+
+
+def ingest_topics(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.new_topics(_numbered(spark, root))
+
+
+def ingest_messages(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.new_messages(_numbered(spark, root))
+
+
+def link_content_logs(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.new_links(_numbered(spark, root))
+
+
+def signup_clashes(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.signup_clashes(read_table(spark, root, "signup_batch"), read_table(spark, root, "forum_users"))
+
+
+def load_action_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.flatten_catalogue(read_table(spark, root, "action_catalogue"))
