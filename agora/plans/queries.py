@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import activity, content, ingest, metrics, quality, relations
+from agora.operators import activity, content, graph, ingest, metrics, quality, relations
 from agora.sources.store import read_store, read_table
 
 
@@ -224,3 +224,15 @@ def signup_clashes(spark: SparkSession, root: str) -> DataFrame:
 
 def load_action_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return ingest.flatten_catalogue(read_table(spark, root, "action_catalogue"))
+
+
+def message_root_topics(spark: SparkSession, root: str) -> DataFrame:
+    return graph.message_root_topics(_tables(spark, root))
+
+
+def user_topic_communities(spark: SparkSession, root: str) -> DataFrame:
+    return graph.user_topic_communities(_tables(spark, root))
+
+
+def author_influence_rank(spark: SparkSession, root: str) -> DataFrame:
+    return graph.author_influence_rank(_tables(spark, root))
