@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import activity, content, graph, ingest, metrics, quality, relations
+from agora.operators import activity, approx, behaviour, content, graph, ingest, metrics, quality, relations
 from agora.sources.store import read_store, read_table
 
 
@@ -236,3 +236,32 @@ def user_topic_communities(spark: SparkSession, root: str) -> DataFrame:
 
 def author_influence_rank(spark: SparkSession, root: str) -> DataFrame:
     return graph.author_influence_rank(_tables(spark, root))
+
+
+def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_active_users(read_table(spark, root, "activity_logs"))
+
+
+def approx_heavy_topics(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_heavy_topics(read_table(spark, root, "forum_messages"))
+
+
+def approx_message_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_message_length_quantiles(_tables(spark, root))
+
+
+def sample_messages_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return approx.sample_messages_by_day(_tables(spark, root))
+
+
+def forecast_daily_messages(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.forecast_daily_messages(read_table(spark, root, "forum_content"))
+
+
+def anomalous_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return behaviour.anomalous_accounts(t.logs, t.users)
+
+
+def user_activity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.user_activity_clusters(read_table(spark, root, "activity_logs"))
