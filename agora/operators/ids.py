@@ -44,3 +44,21 @@ def assign_ids(df: DataFrame, name: str, order_by: str, start: int = 1, buckets:
     return (local.join(F.broadcast(offsets), "_bucket")
             .withColumn(name, (F.lit(start) + F.col("_offset") + F.col("_pos") - 1).cast("bigint"))
             .drop("_bucket", "_pos", "_offset"))
+
+
+def running_max_before(df: DataFrame, order_by: str, value: str, out: str, buckets: int | None = None) -> DataFrame:
+    """Add ``out``: the largest ``value`` over all rows with a smaller ``order_by`` (NULL for the first).
+
+    Same bucketing as :func:`assign_ids`: a running max within each ordered bucket, combined
+    with the max of all earlier buckets from a one-row-per-bucket broadcast table.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = _bucketed(df, order_by, max(buckets, 1))
+    earlier = Window.partitionBy("_bucket").orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
+    local = rows.withColumn("_local", F.max(value).over(earlier))
+    tops = rows.groupBy("_bucket").agg(F.max(value).alias("_top"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = tops.select("_bucket", F.max("_top").over(before).alias("_prefix"))
+    return (local.join(F.broadcast(prefix), "_bucket")
+            .withColumn(out, F.greatest("_local", "_prefix")).drop("_bucket", "_local", "_prefix"))
