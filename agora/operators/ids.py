@@ -1,18 +1,19 @@
-"""Consecutive surrogate keys in arrival order, without a single-task global sort.
+"""Consecutive surrogate keys and running figures in a global order, without a single-task sort.
 
 ``row_number()`` over an unpartitioned window numbers every row in one task, and
-``monotonically_increasing_id`` leaves gaps that depend on the partitioning. Instead the order
-key's approximate quantiles cut the rows into ordered buckets, rows are numbered within their
-bucket, and each bucket adds the total size of the buckets before it. The offsets table has one
-row per bucket (bounded by the shuffle partition count), so it is broadcast. The result equals
-the global rank by the key and does not depend on how the input is partitioned.
+``monotonically_increasing_id`` leaves gaps that depend on the partitioning. Instead the first
+order column's approximate quantiles cut the rows into ordered buckets (equal values always
+share a bucket), rows are numbered within their bucket, and each bucket adds the total of the
+buckets before it. The offsets table has one row per bucket (bounded by the shuffle partition
+count), so it is broadcast. Results equal the global ones and do not depend on partitioning.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def max_id(df: DataFrame, column: str) -> int:
@@ -21,40 +22,63 @@ def max_id(df: DataFrame, column: str) -> int:
     return int(value) if value is not None else 0
 
 
+def _as_number(df: DataFrame, column: str) -> Column:
+    kind = df.schema[column].dataType
+    if isinstance(kind, (T.TimestampNTZType, T.TimestampType)):
+        return F.unix_micros(F.col(column).cast("timestamp_ltz")).cast("double")
+    if isinstance(kind, T.DateType):
+        return F.datediff(F.col(column), F.lit("1970-01-01").cast("date")).cast("double")
+    return F.col(column).cast("double")
+
+
 def _bucketed(df: DataFrame, order_by: str, buckets: int) -> DataFrame:
-    cuts = df.approxQuantile(order_by, [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
+    keyed = df.withColumn("_order_num", _as_number(df, order_by))
+    cuts = keyed.approxQuantile("_order_num", [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
     cuts = sorted(set(float(c) for c in cuts))
     if not cuts:
-        return df.withColumn("_bucket", F.lit(0.0))
+        return keyed.drop("_order_num").withColumn("_bucket", F.lit(0.0))
     splits = [float("-inf")] + cuts + [float("inf")]
-    keyed = df.withColumn("_key_double", F.col(order_by).cast("double"))
-    return (Bucketizer(splits=splits, inputCol="_key_double", outputCol="_bucket", handleInvalid="keep")
-            .transform(keyed).drop("_key_double"))
-
-
-def assign_ids(df: DataFrame, name: str, order_by: str, start: int = 1, buckets: int | None = None) -> DataFrame:
-    """Add ``name`` = ``start`` + (rank of the row by ``order_by``) - 1; ``order_by`` must be unique."""
-    spark = df.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = _bucketed(df, order_by, max(buckets, 1))
-    local = rows.withColumn("_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_by)))
-    sizes = rows.groupBy("_bucket").agg(F.count("*").alias("_size"))
+    return (Bucketizer(splits=splits, inputCol="_order_num", outputCol="_bucket", handleInvalid="keep")
+            .transform(keyed).drop("_order_num"))
+
+
+def _order(order_by: str | list[str]) -> list[str]:
+    return [order_by] if isinstance(order_by, str) else list(order_by)
+
+
+def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    return max(buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+
+
+def running_count(df: DataFrame, order_by: str | list[str], flag: Column | None, out: str,
+                  buckets: int | None = None) -> DataFrame:
+    """Add ``out``: rows up to and including this one, in ``order_by`` order, where ``flag`` holds.
+
+    With ``flag`` None every row counts, which makes ``out`` the row's 1-based rank.
+    """
+    order = _order(order_by)
+    rows = _bucketed(df.withColumn("_flag", (flag if flag is not None else F.lit(True)).cast("bigint")),
+                     order[0], _bucket_count(df, buckets))
+    upto = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.withColumn("_local", F.sum("_flag").over(upto))
+    sizes = rows.groupBy("_bucket").agg(F.sum("_flag").alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (local.join(F.broadcast(offsets), "_bucket")
-            .withColumn(name, (F.lit(start) + F.col("_offset") + F.col("_pos") - 1).cast("bigint"))
-            .drop("_bucket", "_pos", "_offset"))
+            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
+            .drop("_bucket", "_flag", "_local", "_offset"))
 
 
-def running_max_before(df: DataFrame, order_by: str, value: str, out: str, buckets: int | None = None) -> DataFrame:
-    """Add ``out``: the largest ``value`` over all rows with a smaller ``order_by`` (NULL for the first).
+def assign_ids(df: DataFrame, name: str, order_by: str | list[str], start: int = 1,
+               buckets: int | None = None) -> DataFrame:
+    """Add ``name`` = ``start`` + (rank of the row in ``order_by`` order) - 1; the order must be unique."""
+    ranked = running_count(df, order_by, None, "_rank", buckets)
+    return ranked.withColumn(name, (F.lit(start) + F.col("_rank") - 1).cast("bigint")).drop("_rank")
 
-    Same bucketing as :func:`assign_ids`: a running max within each ordered bucket, combined
-    with the max of all earlier buckets from a one-row-per-bucket broadcast table.
-    """
-    spark = df.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = _bucketed(df, order_by, max(buckets, 1))
+
+def running_max_before(df: DataFrame, order_by: str, value: str, out: str, buckets: int | None = None) -> DataFrame:
+    """Add ``out``: the largest ``value`` over all rows with a smaller ``order_by`` (NULL for the first)."""
+    rows = _bucketed(df, order_by, _bucket_count(df, buckets))
     earlier = Window.partitionBy("_bucket").orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
     local = rows.withColumn("_local", F.max(value).over(earlier))
     tops = rows.groupBy("_bucket").agg(F.max(value).alias("_top"))

@@ -5,9 +5,13 @@ Every function takes ``(spark, root)`` where ``root`` holds one Parquet dataset
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from agora.operators import activity, approx, behaviour, content, graph, ingest, metrics, quality, relations
+from agora.operators import (
+    activity, approx, behaviour, content, graph, ingest, metrics, quality, relations, sampling)
 from agora.sources.store import read_store, read_table
 
 
@@ -265,3 +269,33 @@ def anomalous_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def user_activity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.user_activity_clusters(read_table(spark, root, "activity_logs"))
+
+
+MONTH = (dt.date(2025, 1, 1), dt.date(2025, 1, 31))
+SEED = 42
+
+
+def expand_rows(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.expand_dates_and_actions(read_table(spark, root, "action_types"), *MONTH, SEED)
+
+
+def sample_keys(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.sample_keys(read_table(spark, root, "raw_events"), read_table(spark, root, "forum_users"), SEED)
+
+
+def top_up_failures(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.top_up_failures(read_table(spark, root, "activity_logs"), read_table(spark, root, "forum_users"),
+                                    *MONTH, SEED)
+
+
+def synthetic_forum_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Generate a month from the catalogue and summarize each table: rows, distinct keys, violations."""
+    tables = sampling.synthetic_forum_tables(read_table(spark, root, "action_catalogue"), *MONTH, SEED)
+    found = quality.integrity_report(tables).groupBy("table_name").agg(F.count("*").alias("violations"))
+    parts = [df.agg(F.count("*").alias("rows"), F.count_distinct(df.columns[0]).alias("distinct_keys"))
+             .select(F.lit(name).alias("table_name"), "rows", "distinct_keys") for name, df in tables.by_name().items()]
+    summary = parts[0]
+    for p in parts[1:]:
+        summary = summary.unionByName(p)
+    return (summary.join(found, "table_name", "left")
+            .select("table_name", "rows", "distinct_keys", F.coalesce("violations", F.lit(0)).alias("violations")))
