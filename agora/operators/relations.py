@@ -1,7 +1,10 @@
 """Filters, projections and joins over the forum store.
 
-Rows that repeat a table's key are exact copies in the store, so "count once" is always a
-``dropDuplicates`` on the key (one shuffle on that key, with map-side partial dedup).
+Rows that repeat a table's key are exact copies in the store, so "count once" is a
+``distinct`` of the rows after a shuffle on the key alone. Grouping on whole rows keeps the
+aggregation hash-based (``dropDuplicates`` on a key keeps string columns through ``first``,
+which forces a sort-based aggregate and two sorts of the table), and the output stays
+hash-partitioned on the key, so a following join or aggregation on it needs no new shuffle.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ from agora.schema import MESSAGE, TOPIC, Tables
 
 def once(df: DataFrame, key: str | list[str]) -> DataFrame:
     """Keep one row per key (repeated keys are copies of one row)."""
-    return df.dropDuplicates([key] if isinstance(key, str) else key)
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.repartition(*keys).distinct()
 
 
 def once_within(df: DataFrame, key: str, cluster: str) -> DataFrame:
@@ -24,7 +28,7 @@ def once_within(df: DataFrame, key: str, cluster: str) -> DataFrame:
 
     The dedup then shares its shuffle with a following join or aggregation on ``cluster``.
     """
-    return df.repartition(cluster).dropDuplicates([cluster, key])
+    return df.repartition(cluster).distinct()
 
 
 def registered_users(users: DataFrame) -> DataFrame:
