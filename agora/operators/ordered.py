@@ -2,9 +2,11 @@
 
 ``Window.partitionBy(user)`` puts every row of a user in one task; a shared account holding a
 third of all logs would make that one task hold a third of the data. Here rows are windowed
-per ``(key, bucket)`` (bucket = hour of the timestamp), and the links between consecutive
-buckets of a key go through a per-bucket summary whose size per key is bounded by the number of
-hours in the time span, not by the number of rows. The results equal the plain per-key window.
+per ``(key, bucket)``, and the links between consecutive buckets of a key go through a
+per-bucket summary. The bucket adapts to the key (:func:`time_bucket`): the few hot keys
+split by the minute of their timestamp, so one window group holds one minute of one key and
+the key's summary is bounded by the minutes in the time span; every other key keeps one
+bucket, so its summary is one row. The results equal the plain per-key window.
 """
 
 from __future__ import annotations
@@ -13,19 +15,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def hour_bucket(ts: str | Column) -> Column:
-    """Whole hours since 1970-01-01 of a zone-free timestamp."""
+def minute_bucket(ts: str | Column) -> Column:
+    """Whole minutes since 1970-01-01 of a zone-free timestamp."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return (F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint") * 24
-            + F.hour(c).cast("bigint"))
+    return ((F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint") * 24
+             + F.hour(c).cast("bigint")) * 60 + F.minute(c).cast("bigint"))
+
+
+def time_bucket(key: str, ts: str, hot: list) -> Column:
+    """The window bucket of a row: the timestamp's minute for a key of ``hot``, else 0.
+
+    A key outside ``hot`` holds at most a fair partition's share of rows (see
+    :func:`agora.operators.skew.hot_keys`), so its whole history fits one window group.
+    """
+    if not hot:
+        return F.lit(0).cast("bigint")
+    return F.when(F.col(key).isin(hot), minute_bucket(ts)).otherwise(F.lit(0).cast("bigint"))
 
 
 def with_neighbours(df: DataFrame, key: str, order: list[str], values: list[str],
                     bucket: str = "_bucket") -> DataFrame:
     """Add ``prev`` and ``next``: structs of ``order + values`` of the key's neighbouring rows.
 
-    ``order`` must be unique within a key. ``df`` must carry the ``bucket`` column, a
-    non-decreasing function of ``order`` (for instance :func:`hour_bucket` of the timestamp).
+    ``order`` must be unique within a key. ``df`` must carry the ``bucket`` column, within a key
+    a non-decreasing function of ``order`` (for instance :func:`time_bucket` of the timestamp).
     """
     fields = list(dict.fromkeys(order + values))
     row = F.struct(*fields)
