@@ -50,6 +50,29 @@ def topic_stats(tables: Tables) -> DataFrame:
                     "first_message_at", "last_message_at"))
 
 
+def topic_lifetime(tables: Tables) -> DataFrame:
+    """Per topic: creation, deletion, messages posted to it, its last message and how long it was active.
+
+    ``active_seconds`` runs from the topic's creation to its last dated message (NULL without
+    one), the figure moderators sort by to find topics that died early or run on. Messages are
+    counted per topic before the join, so the pinned topic is one row when it meets the topics.
+    """
+    topics = once(content_of_type(tables.content, TOPIC).select("content_id", "created_at", "deleted_at"),
+                  "content_id")
+    messages = tables.messages.select("content_id", "topic_id")
+    content_times = once(tables.content.select("content_id", "created_at"), "content_id").withColumnRenamed(
+        "created_at", "message_at")
+    last = (messages.join(content_times, "content_id").groupBy("topic_id")
+            .agg(F.max("message_at").alias("last_message_at")))
+    per_topic = (_message_counts(messages).join(last, "topic_id", "full")
+                 .withColumnRenamed("topic_id", "content_id"))
+    active = F.floor((F.unix_micros(F.col("last_message_at").cast("timestamp_ltz"))
+                      - F.unix_micros(F.col("created_at").cast("timestamp_ltz"))) / F.lit(1_000_000)).cast("bigint")
+    return topics.join(per_topic, "content_id", "left").select(
+        "content_id", "created_at", "deleted_at", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
+        "last_message_at", active.alias("active_seconds"), F.col("deleted_at").isNotNull().alias("is_deleted"))
+
+
 def _top(df: DataFrame, by: str, tie: str, n: int) -> DataFrame:
     """The first ``n`` rows by ``by`` descending, ``tie`` ascending, with a gapless rank.
 
@@ -260,3 +283,13 @@ n AS (SELECT user_id, username, lower(regexp_replace(username, '^{_WS}+|{_WS}+$'
 SELECT normalized_name, CAST(count(*) AS BIGINT) AS users, CAST(count(DISTINCT username) AS BIGINT) AS spellings
 FROM n WHERE normalized_name <> '' GROUP BY 1 HAVING count(*) >= 2
 """
+TOPIC_LIFETIME_SQL = """
+WITH t AS (SELECT DISTINCT content_id, created_at, deleted_at FROM forum_content WHERE type = 'Тема'),
+c AS (SELECT DISTINCT content_id, created_at FROM forum_content),
+n AS (SELECT topic_id, count(*) AS messages FROM forum_messages GROUP BY 1),
+m AS (SELECT f.topic_id, max(c.created_at) AS last_message_at FROM forum_messages f JOIN c USING (content_id) GROUP BY 1)
+SELECT t.content_id, t.created_at, t.deleted_at, CAST(coalesce(n.messages, 0) AS BIGINT) AS messages, m.last_message_at,
+       CAST(floor(date_diff('microsecond', t.created_at, m.last_message_at) / 1000000.0) AS BIGINT) AS active_seconds,
+       t.deleted_at IS NOT NULL AS is_deleted
+FROM t LEFT JOIN n ON n.topic_id = t.content_id LEFT JOIN m ON m.topic_id = t.content_id
+"""

@@ -144,6 +144,15 @@ def login_sessions(spark: SparkSession, root: str) -> DataFrame:
     return activity.login_sessions(read_table(spark, root, "activity_logs"))
 
 
+def activity_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return activity.activity_by_hour_of_day(t.logs, t.actions)
+
+
+def topic_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    return content.topic_lifetime(_tables(spark, root))
+
+
 def topic_stats(spark: SparkSession, root: str) -> DataFrame:
     return content.topic_stats(_tables(spark, root))
 
