@@ -93,6 +93,14 @@ PRIMARY_KEYS = {
     "signup_batch": "user_seq",
 }
 
+# Column defaults of the schema for a row that omits the column: a content row's creation time
+# is the time of the insert and a log succeeds; any other omitted column is NULL.
+NOW = "now"
+COLUMN_DEFAULTS = {
+    ("forum_content", "created_at"): NOW,
+    ("activity_logs", "is_success"): True,
+}
+
 # Columns the schema declares NOT NULL (nineteen of them).
 NOT_NULL = (
     ("forum_content", "content_id"), ("forum_content", "type"), ("forum_content", "created_at"),

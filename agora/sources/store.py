@@ -7,11 +7,13 @@ reach the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agora.schema import INPUT_TABLES, STORE_TABLES, Tables
+from agora.schema import COLUMN_DEFAULTS, INPUT_TABLES, NOW, STORE_TABLES, Tables
 
 ALL_TABLES = {**STORE_TABLES, **INPUT_TABLES}
 
@@ -31,9 +33,30 @@ def read_store(spark: SparkSession, root: str) -> Tables:
     return Tables.from_names({name: read_table(spark, root, name) for name in STORE_TABLES})
 
 
-def append_table(df: DataFrame, root: str, table: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to a stored table, creating it when missing."""
-    writer = df.select([f.name for f in ALL_TABLES[table].fields] if table in ALL_TABLES else df.columns)
+def apply_defaults(df: DataFrame, table: str, now: dt.datetime | None = None) -> DataFrame:
+    """Add the columns of ``table`` that ``df`` omits, with the schema's defaults, in table order.
+
+    ``now`` is the insert time given to an omitted content creation time; it is fixed once per
+    batch (the current time when not given), so every row of one append gets the same value.
+    A column that is present keeps its values, explicit NULLs included.
+    """
+    schema = ALL_TABLES[table]
+    stamp = (now or dt.datetime.now()).replace(tzinfo=None).isoformat(sep=" ")
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType))
+            continue
+        default = COLUMN_DEFAULTS.get((table, field.name))
+        value = F.lit(stamp) if default == NOW else F.lit(default)
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def append_table(df: DataFrame, root: str, table: str, partition_by: list[str] | None = None,
+                 now: dt.datetime | None = None) -> None:
+    """Append rows to a stored table, creating it when missing; omitted columns get their defaults."""
+    writer = apply_defaults(df, table, now) if table in ALL_TABLES else df
     w = writer.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
