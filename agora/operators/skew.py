@@ -9,6 +9,7 @@ the remaining rows are shuffled. Results are exact; only the physical split chan
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +23,15 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = 100_000, max_keys: int | N
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     max_keys = max_keys or parts
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    threshold = max(total / max(parts, 1), min_rows)
-    rows = (counts.where(F.col("count") > F.lit(threshold))
-            .orderBy(F.desc("count")).limit(max_keys).collect())
+    # One row per key; kept for the two small actions below so the table is scanned once.
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).count().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        threshold = max(total / max(parts, 1), min_rows)
+        rows = (counts.where(F.col("count") > F.lit(threshold))
+                .orderBy(F.desc("count")).limit(max_keys).collect())
+    finally:
+        counts.unpersist()
     return [r[0] for r in rows]
 
 
