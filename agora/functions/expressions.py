@@ -63,6 +63,7 @@ def code_points(text: Column | str) -> Column:
 
 
 # White space as the text checks define it: space, tab, newline, carriage return.
+WHITE_SPACE_CHARS = " \t\n\r"
 WHITE_SPACE = r"[ \t\n\r]"
 
 
@@ -76,8 +77,8 @@ def simple_lower(text: Column | str) -> Column:
 
 
 def strip_space(text: Column | str) -> Column:
-    """Remove white space at both ends."""
-    return F.regexp_replace(text, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    """Remove white space at both ends, in one linear pass (``trim`` with the white-space set)."""
+    return F.trim(F.col(text) if isinstance(text, str) else text, F.lit(WHITE_SPACE_CHARS))
 
 
 def squash_space(text: Column | str) -> Column:
