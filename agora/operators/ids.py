@@ -50,23 +50,41 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
+def running_counts(df: DataFrame, order_by: str | list[str], flags: dict[str, Column | None],
+                   buckets: int | None = None) -> DataFrame:
+    """Add one running count per entry of ``flags``, all from one bucketing of the rows.
+
+    Each output column counts the rows up to and including this one, in ``order_by`` order,
+    where its flag holds; a flag of None counts every row, which gives the row's 1-based rank.
+    """
+    order = _order(order_by)
+    names = list(flags)
+    rows = df
+    for i, name in enumerate(names):
+        flag = flags[name]
+        rows = rows.withColumn(f"_flag{i}", (flag if flag is not None else F.lit(True)).cast("bigint"))
+    rows = _bucketed(rows, order[0], _bucket_count(df, buckets))
+    upto = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.select("*", *[F.sum(f"_flag{i}").over(upto).alias(f"_local{i}") for i in range(len(names))])
+    sizes = rows.groupBy("_bucket").agg(*[F.sum(f"_flag{i}").alias(f"_size{i}") for i in range(len(names))])
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", *[F.coalesce(F.sum(f"_size{i}").over(before), F.lit(0)).alias(f"_offset{i}")
+                                        for i in range(len(names))])
+    out = local.join(F.broadcast(offsets), "_bucket")
+    temps = ["_bucket"]
+    for i, name in enumerate(names):
+        out = out.withColumn(name, (F.col(f"_offset{i}") + F.col(f"_local{i}")).cast("bigint"))
+        temps += [f"_flag{i}", f"_local{i}", f"_offset{i}"]
+    return out.drop(*temps)
+
+
 def running_count(df: DataFrame, order_by: str | list[str], flag: Column | None, out: str,
                   buckets: int | None = None) -> DataFrame:
     """Add ``out``: rows up to and including this one, in ``order_by`` order, where ``flag`` holds.
 
     With ``flag`` None every row counts, which makes ``out`` the row's 1-based rank.
     """
-    order = _order(order_by)
-    rows = _bucketed(df.withColumn("_flag", (flag if flag is not None else F.lit(True)).cast("bigint")),
-                     order[0], _bucket_count(df, buckets))
-    upto = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = rows.withColumn("_local", F.sum("_flag").over(upto))
-    sizes = rows.groupBy("_bucket").agg(F.sum("_flag").alias("_size"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_bucket")
-            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_bucket", "_flag", "_local", "_offset"))
+    return running_counts(df, order_by, {out: flag}, buckets)
 
 
 def assign_ids(df: DataFrame, name: str, order_by: str | list[str], start: int = 1,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.operators.ids import assign_ids, max_id
+from agora.operators.ids import assign_ids, max_id, running_counts
 from agora.operators.relations import once, user_flags
 from agora.operators.skew import hot_keys, join_hot_split
 from agora.schema import CREATE_TOPIC, CREATE_TOPIC_NAME, MESSAGE, TOPIC, WRITE_MESSAGE, Tables
@@ -77,14 +77,15 @@ def number_events(prepared: DataFrame, last_log_id: int, last_content_id: int, l
 
     log_id continues after ``last_log_id`` in event_seq order over all accepted events;
     content and link ids continue after theirs in event_seq order over content-making events.
+    Both are running counts in the same order, so one bucketing of the events gives both.
     """
     accepted = prepared.where(F.col("reason").isNull()).drop("reason")
-    with_logs = assign_ids(accepted, "log_id", "event_seq", start=last_log_id + 1)
     makes = ((F.col("action_id") == WRITE_MESSAGE)
              | ((F.col("action_id") == CREATE_TOPIC) & F.col("is_success")))
-    content_rows = assign_ids(with_logs.where(makes).select("event_seq"), "content_id", "event_seq",
-                              start=last_content_id + 1)
-    numbered = with_logs.join(content_rows, "event_seq", "left")
+    ranked = running_counts(accepted, "event_seq", {"_log_rank": None, "_content_rank": makes})
+    content_id = F.when(makes, F.lit(last_content_id) + F.col("_content_rank")).cast("bigint")
+    numbered = ranked.select(*accepted.columns, (F.lit(last_log_id) + F.col("_log_rank")).cast("bigint").alias("log_id"),
+                             content_id.alias("content_id"))
     return numbered.withColumn(
         "link_id", F.when(F.col("content_id").isNotNull(),
                           F.col("content_id") - F.lit(last_content_id) + F.lit(last_link_id)))

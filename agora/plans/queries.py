@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from agora.operators import (
     activity, approx, behaviour, content, graph, ingest, metrics, quality, relations, sampling)
+from agora.session import work_dir
 from agora.sources.store import read_store, read_table
 
 
@@ -195,8 +196,10 @@ def _prepared(spark: SparkSession, root: str):
 
 
 def _numbered(spark: SparkSession, root: str):
+    """Numbered events; the prepared batch is checkpointed once, as numbering reads it twice."""
     tables, prepared = _prepared(spark, root)
-    return ingest.number_events(prepared, *ingest.next_ids(tables))
+    work_dir(spark)
+    return ingest.number_events(prepared.checkpoint(eager=True), *ingest.next_ids(tables))
 
 
 def resolve_action_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from agora.operators.ids import assign_ids, running_count, running_max_before
+from agora.operators.ids import assign_ids, running_count, running_counts, running_max_before
 from agora.operators.ordered import time_bucket, with_neighbours
 from agora.operators.skew import hot_keys, join_hot_split
 
@@ -74,3 +74,12 @@ def test_neighbours_with_minute_buckets_for_hot_keys_match_a_per_key_window(spar
     w = Window.partitionBy("k").orderBy("ts", "id")
     brute = events.select("id", F.lag("id").over(w).alias("p"), F.lead("id").over(w).alias("n"))
     assert _rows(got, ["id", "p", "n"]) == _rows(brute, ["id", "p", "n"])
+
+
+def test_two_running_counts_from_one_bucketing_match_global_windows(skewed):
+    hot = F.col("k") == 1
+    got = running_counts(skewed, "id", {"rank": None, "hot_rank": hot}, buckets=7)
+    upto = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    brute = skewed.select("id", F.count("*").over(upto).alias("rank"),
+                          F.sum(F.coalesce(hot, F.lit(False)).cast("bigint")).over(upto).alias("hot_rank"))
+    assert _rows(got, ["id", "rank", "hot_rank"]) == _rows(brute, ["id", "rank", "hot_rank"])
