@@ -11,6 +11,7 @@ from agora.llm.language import identify_language, train_language_model
 from agora.llm.pieces import encode_texts
 from agora.llm.sharding import assign_shards
 from agora.llm.token_counts import count_tokens, read_vocabulary
+from agora.llm.token_groups import similar_text_groups
 from agora.llm.toxicity import score_toxicity, train_toxicity_model
 from agora.sources.store import table_path
 
@@ -66,3 +67,8 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Every document's number of tokens when the piece vocabulary is read as a unigram model."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     return count_tokens(docs, read_vocabulary(piece_model())).drop("text")
+
+
+def document_similarity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of texts that share at least 85 % of their four-word shingles."""
+    return similar_text_groups(read(spark, root, "documents"), words=4, percent=85)
