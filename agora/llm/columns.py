@@ -31,12 +31,11 @@ def add_text_columns(df: DataFrame, text: str, added: T.StructType,
 
     def run(batches):
         compute = start()
-        kinds = None
+        kinds = [_arrow(field.dataType) for field in added.fields]
         for batch in batches:
-            kinds = kinds or [pa.schema([(f.name, _arrow(f.dataType))]).field(0) for f in added.fields]
             for first, part in slices(batch.column(text), SLICE_BYTES):
                 rows = batch.slice(first, len(part))
-                values = [v if isinstance(v, pa.Array) else pa.array(v, kind.type)
+                values = [v if isinstance(v, pa.Array) else pa.array(v, kind)
                           for v, kind in zip(compute(part), kinds)]
                 yield pa.RecordBatch.from_arrays([*rows.columns, *values], names=schema.names)
 
@@ -46,5 +45,7 @@ def add_text_columns(df: DataFrame, text: str, added: T.StructType,
 def _arrow(kind: T.DataType) -> pa.DataType:
     if isinstance(kind, T.ArrayType):
         return pa.list_(_arrow(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return pa.struct([(field.name, _arrow(field.dataType)) for field in kind.fields])
     return {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(),
             "boolean": pa.bool_(), "binary": pa.binary()}[kind.simpleString()]

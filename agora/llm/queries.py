@@ -7,15 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.llm.decontamination import find_leaks
 from agora.llm.language import identify_language, train_language_model
+from agora.llm.neighbours import nearest_neighbours
 from agora.llm.pieces import encode_texts
 from agora.llm.sharding import assign_shards
 from agora.llm.token_counts import count_tokens, read_vocabulary
 from agora.llm.token_groups import similar_text_groups
 from agora.llm.toxicity import score_toxicity, train_toxicity_model
+from agora.llm.url_filter import judge_urls
+from agora.llm.web_archive import read_archives, write_archives
+from agora.session import new_work_path
 from agora.sources.store import table_path
 
 SHARDS = 40
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -72,3 +78,29 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def document_similarity_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of texts that share at least 85 % of their four-word shingles."""
     return similar_text_groups(read(spark, root, "documents"), words=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that hold benchmark items: document, item, place in words and similarity."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return (find_leaks(docs, read(spark, root, "benchmark")).select("doc_id", F.explode("leaks").alias("leak"))
+            .select("doc_id", F.col("leak.item").alias("item_id"), "leak.start_word", "leak.n_words", "leak.similarity"))
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest_neighbours(read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's verdict by its URL."""
+    return (judge_urls(read(spark, root, "pages").select("page_id", "url"), URL_RULES)
+            .select("page_id", "host", "path", "rule", "verdict"))
+
+
+def page_archive_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as it is read back from web archives that are written for it."""
+    archives = write_archives(read(spark, root, "pages"), new_work_path(spark, "archives"))
+    return read_archives(archives).select(
+        F.col("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"))

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from agora.llm.components import connected_components, stored
 from agora.llm.words import STEP, mix, shingles_of, slices
 
-BLOCK = 128      # nodes compared with each other in one task's matrix, on average
+BLOCK = 256      # nodes compared with each other in one task's matrix, on average
 QUERIES = 512    # nodes of other blocks compared with a block in one task, on average
 GROUP = 16       # nodes sharing a token union
 SPARE = 16       # one part more for each so many
+FILTER_BITS = 26 # of the filter for the texts to compare, 8 MB; where it fills up, more texts are read twice
 TOKENS = 4096    # matrix columns held at a time
 _LARGEST = 1 << 40
 
@@ -160,6 +161,38 @@ def _block_links(percent: int):
     return run
 
 
+def _shingle_sets(plain: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The sorted shingle hashes of each wanted node, from the text of its first document.
+
+    A fixed-size filter of the wanted keys keeps other texts out of the shuffle.
+    """
+    bit = F.pmod(F.xxhash64("_first"), F.lit(1 << FILTER_BITS)) + 1
+    parts = (wanted.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
+    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for part, held in parts:
+        bits[(part - 1) * len(held):part * len(held)] = np.frombuffer(held, np.uint8)
+
+    def run(batches):
+        for batch in batches:
+            place = batch.column(0).to_numpy()
+            batch = batch.filter(pa.array((bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
+            for first, part in slices(batch.column(2)):
+                owner, hashes = shingles_of(part, words)
+                _, node = _digests(owner, hashes, len(part))
+                ends = np.searchsorted(owner, np.arange(len(part) + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(1).slice(first, len(part)), pa.array(node),
+                     pa.array([hashes[ends[i]:ends[i + 1]].tobytes() for i in range(len(part))], pa.binary())],
+                    names=["_first", "node", "shingles"])
+
+    kind = plain.schema["_key"].dataType.simpleString()
+    return (plain.where("_key IS NOT NULL")
+            .select(F.pmod(F.xxhash64("_key"), F.lit(1 << FILTER_BITS)).alias("_bit"), "_key", "_text")
+            .mapInArrow(run, f"_first {kind}, node bigint, shingles binary")
+            .join(wanted, ["_first", "node"]).select("node", "shingles").dropDuplicates(["node"]))
+
+
 def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id",
                         text: str = "text") -> DataFrame:
     """Each document's group: ``key``, ``n_shingles`` and ``component_id``.
@@ -187,17 +220,6 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, key:
                 yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(node[of])],
                                                  names=["signature", "node"])
 
-    def shingle_sets(batches):
-        for batch in batches:
-            for first, part in slices(batch.column(1)):
-                owner, hashes = shingles_of(part, words)
-                _, node = _digests(owner, hashes, len(part))
-                ends = np.searchsorted(owner, np.arange(len(part) + 1))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(part)), pa.array(node),
-                     pa.array([hashes[ends[i]:ends[i + 1]].tobytes() for i in range(len(part))], pa.binary())],
-                    names=["wanted", "node", "shingles"])
-
     keyed = stored(plain.mapInArrow(digest, f"_key {plain.schema['_key'].dataType.simpleString()}, node bigint, n_shingles bigint"))
     nodes = keyed.where("n_shingles > 0").groupBy("node").agg(F.min("_key").alias("_first"))
 
@@ -205,27 +227,27 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, key:
     shared = stored(plain.select("_text").mapInArrow(signatures, "signature bigint, node bigint")
                     .select("signature", "node", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"))
                     .where("low < high").select("signature", "node", "low").distinct())
-    families = shared.groupBy("node").agg(F.min("low").alias("family"))
-    shares = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("_blocks"))
-    homes = stored(families.join(shares, "family")
-                   .select("node", F.xxhash64("family", F.pmod(F.xxhash64("node"), "_blocks")).alias("home")))
-    seen = shared.select("signature", "node").join(homes, "node")
-    visits = (seen.join(seen.select("signature", F.col("home").alias("block")).distinct(), "signature")
-              .where("block < home").select("node", "block").distinct())
-    visits = stored(visits)
-    crowd = (visits.groupBy("block").agg(F.ceil(F.count("*") / QUERIES).alias("_salts")))
-
-    picked = homes.join(nodes, "node").select("_first", F.col("node").alias("_wanted"))
-    sets = stored(plain.join(picked, plain["_key"] == picked["_first"]).select("_wanted", "_text")
-                  .mapInArrow(shingle_sets, "wanted bigint, node bigint, shingles binary")
-                  .where("wanted = node").select("node", "shingles").dropDuplicates(["node"]))
-    salts = F.coalesce("_salts", F.lit(1))
-    members = (homes.select("node", F.col("home").alias("block")).join(crowd, "block", "left")
-               .select("node", "block", F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)).alias("salt"), F.lit(False).alias("query")))
-    visitors = (visits.join(crowd, "block")
-                .select("node", "block", F.pmod(F.xxhash64("node", F.lit(1)), "_salts").alias("salt"), F.lit(True).alias("query")))
+    families = stored(shared.groupBy("node").agg(F.min("low").alias("family")))
+    shares = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    homes = families.join(shares, "family").withColumn("place", F.pmod(F.xxhash64("node"), "blocks"))
+    # A node visits the later blocks of its own family and all blocks of the families tied to it by a signature.
+    held = shared.select("signature", "node").join(families, "node").select("signature", "family").distinct()
+    ties = (held.join(held.select("signature", F.col("family").alias("other")), "signature")
+            .where("family < other").select("family", "other").distinct())
+    later = homes.where("place + 1 < blocks").select(
+        "node", "family", F.explode(F.sequence(F.col("place") + 1, F.col("blocks") - 1)).alias("place"))
+    across = (families.join(ties, "family").select("node", F.col("other").alias("family")).join(shares, "family")
+              .select("node", "family", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("place")))
+    visits = stored(later.unionByName(across))
+    crowd = visits.groupBy("family", "place").agg(F.ceil(F.count("*") / QUERIES).alias("salts"))
+    members = (homes.join(crowd, ["family", "place"], "left").select(
+        "node", "family", "place", F.lit(False).alias("query"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("salts", F.lit(1)) - 1)).alias("salt")))
+    visitors = visits.join(crowd, ["family", "place"]).select(
+        "node", "family", "place", F.lit(True).alias("query"), F.pmod(F.xxhash64("node", F.lit(1)), "salts").alias("salt"))
+    sets = _shingle_sets(plain, families.join(nodes, "node").select("_first", "node"), words)
     links = (members.unionByName(visitors).join(sets, "node")
-             .groupBy("block", "salt").applyInArrow(_block_links(percent), "a bigint, b bigint"))
+             .groupBy("family", "place", "salt").applyInArrow(_block_links(percent), "a bigint, b bigint"))
 
     joined = connected_components(links, "a", "b")
     rooted = nodes.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))

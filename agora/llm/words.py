@@ -23,8 +23,8 @@ _LETTER[65:91] = _LETTER[97:123]
 _PLACE = _rng.integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
-_NO_LETTER = np.arange(256) < 128
-_NO_LETTER[65:91] = _NO_LETTER[97:123] = False
+_SYMBOL = np.arange(256) < 128
+_SYMBOL[48:58] = _SYMBOL[65:91] = _SYMBOL[97:123] = False
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -78,10 +78,10 @@ class Words:
     first: np.ndarray
 
 
-def words_of(texts: pa.Array, letters_only: bool = False) -> Words:
-    """Every word of every text; ``letters_only`` also splits at digits, punctuation and symbols of ASCII."""
-    data, offsets = text_bytes(texts)
-    inside = np.concatenate(([False], ~(_NO_LETTER if letters_only else _WHITE)[data], [False]))
+def words_of(texts: pa.Array, plain: bool = False) -> Words:
+    """Every word of every text; ``plain`` splits at ASCII punctuation and symbols, too, and ignores the case of all letters."""
+    data, offsets = text_bytes(pc.utf8_lower(texts) if plain else texts)
+    inside = np.concatenate(([False], ~(_SYMBOL if plain else _WHITE)[data], [False]))
     before, after = inside[:-2].copy(), inside[2:].copy()
     cuts = offsets[1:-1]
     before[cuts[cuts < len(data)]] = False
