@@ -5,12 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from agora.llm.words import slices
 
 SLICE_BYTES = 4 << 20
+BATCH_ROWS = 512
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of at most ``BATCH_ROWS``: Spark's usual 10,000 long texts fill an executor's memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
 
 
 def without(df: DataFrame, names: list[str]) -> DataFrame:
@@ -26,6 +34,7 @@ def add_text_columns(df: DataFrame, text: str, added: T.StructType,
     ``start`` runs once in each task and returns the function from a slice of texts to one list or
     array for each added column. A column that already has an added column's name is replaced.
     """
+    bound_batches(df.sparkSession)
     kept = without(df, [name for name in added.names if name.lower() != text.lower()])
     schema = T.StructType([*kept.schema.fields, *added.fields])
 

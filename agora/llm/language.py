@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 BITS = 15
 LONGEST = 4
 TRAIN_ROWS = 400
+ALL_TRAIN_ROWS = 1200
 LANDMARKS = 384
 RIDGE = 1e-3
 SHARPNESS = 6.0
@@ -85,11 +86,11 @@ def fit(present: np.ndarray, labels: list[str], landmarks: int = LANDMARKS) -> L
 
 def train_language_model(docs: DataFrame, usable: Column, key: str = "doc_id", text: str = "text",
                          lang: str = "lang", rows: int = TRAIN_ROWS) -> LanguageModel:
-    """Learn from about ``rows`` documents of each language among the ``usable`` ones.
+    """Learn from about ``rows`` documents of each language among the ``usable`` ones, ``ALL_TRAIN_ROWS`` together at most.
 
     Only fixed-size presence vectors of the sample reach the driver, however long its texts are.
     """
-    picked = sample_by_class(docs.where(usable).where(F.col(text).isNotNull()), key, F.col(lang), rows)
+    picked = sample_by_class(docs.where(usable).where(F.col(text).isNotNull()), key, F.col(lang), rows, ALL_TRAIN_ROWS)
 
     def start():
         def compute(part: pa.Array) -> list:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.llm.columns import bound_batches
 from agora.llm.components import connected_components, stored
 from agora.llm.words import STEP, mix, shingles_of, slices
 
@@ -202,6 +203,7 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, key:
     has its whole sequence as its only shingle. Null, empty and blank texts have no shingles and stay alone. Repeated
     rows each get their row.
     """
+    bound_batches(docs.sparkSession)
     plain = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
 
     def digest(batches):
@@ -228,12 +230,16 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, key:
                     .select("signature", "node", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"))
                     .where("low < high").select("signature", "node", "low").distinct())
     families = stored(shared.groupBy("node").agg(F.min("low").alias("family")))
-    shares = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    shares = families.groupBy("family").agg(F.count("*").alias("size"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
     homes = families.join(shares, "family").withColumn("place", F.pmod(F.xxhash64("node"), "blocks"))
-    # A node visits the later blocks of its own family and all blocks of the families tied to it by a signature.
+    # A node visits the later blocks of its own family, and all blocks of the larger families that share a signature with it.
     held = shared.select("signature", "node").join(families, "node").select("signature", "family").distinct()
     ties = (held.join(held.select("signature", F.col("family").alias("other")), "signature")
             .where("family < other").select("family", "other").distinct())
+    sizes = shares.select("family", "size")
+    ties = (ties.join(sizes, "family").join(sizes.select(F.col("family").alias("other"), F.col("size").alias("other_size")), "other")
+            .select(F.when(F.col("size") > F.col("other_size"), F.col("other")).otherwise(F.col("family")).alias("family"),
+                    F.when(F.col("size") > F.col("other_size"), F.col("family")).otherwise(F.col("other")).alias("other")))
     later = homes.where("place + 1 < blocks").select(
         "node", "family", F.explode(F.sequence(F.col("place") + 1, F.col("blocks") - 1)).alias("place"))
     across = (families.join(ties, "family").select("node", F.col("other").alias("family")).join(shares, "family")
