@@ -142,11 +142,15 @@ def synthetic_forum_tables(catalogue: DataFrame, start: dt.date, end: dt.date, s
     days = date_range(spark, start, end).select("date", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
     midnight = day_start(F.year("date"), F.month("date"), F.dayofmonth("date"))
 
+    # Row keys leave room for every copy number and action id.
+    action_ids = sorted(r.action_id for r in actions.select("action_id").distinct().collect())
+    copies, kinds = max(16, hi + 1), max(16, max(action_ids, default=0) + 1)
+
     # Users: n registered and n anonymous per date and shard, numbered in (date, shard, kind, i) order.
     n = (F.lit(lo) + _draw(seed, "users", hi - lo + 1, "date", "shard")).cast("bigint")
     people = days.select("date", "shard", F.explode(F.sequence(F.lit(1).cast("bigint"), n)).alias("i"),
                          F.explode(F.array(F.lit(0), F.lit(1))).alias("kind"))
-    people = people.withColumn("ukey", ((day_no * shards + F.col("shard")) * 2 + F.col("kind")) * 16 + F.col("i"))
+    people = people.withColumn("ukey", ((day_no * shards + F.col("shard")) * 2 + F.col("kind")) * copies + F.col("i"))
     people = _stage(assign_ids(people, "user_id", "ukey"))
     name = F.concat(_word(seed, "name", "ukey"), F.lit("_"), F.col("ukey").cast("string"))
     registered = F.col("kind") == 0
@@ -162,10 +166,9 @@ def synthetic_forum_tables(catalogue: DataFrame, start: dt.date, end: dt.date, s
 
     # Events: lo..hi per date, action and shard, each by a user drawn from those existing by then.
     # The catalogue is a handful of rows, so its ids are taken as literals.
-    action_ids = sorted(r.action_id for r in actions.select("action_id").distinct().collect())
     pairs = days.select("date", "shard", F.explode(F.array(*[F.lit(i) for i in action_ids])).alias("action_id"))
     events = expand_rows(pairs, ["date", "action_id", "shard"], seed, lo, hi, "events")
-    events = events.withColumn("ekey", ((day_no * 16 + F.col("action_id")) * shards + F.col("shard")) * 16 + F.col("copy"))
+    events = events.withColumn("ekey", ((day_no * kinds + F.col("action_id")) * shards + F.col("shard")) * copies + F.col("copy"))
     events = (events.join(F.broadcast(pool), "date")
               .withColumn("user_id", _draw(seed, "author", F.col("pool"), "ekey") + 1)
               .join(flags, "user_id"))

@@ -38,13 +38,15 @@ def build_session(app_name: str = "agora", master: str | None = None, **conf: st
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a private temporary one only when unset."""
+    """The session's checkpoint folder, set to a private temporary one only when a local session has none."""
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="agora-work-")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()

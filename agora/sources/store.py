@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from agora.schema import COLUMN_DEFAULTS, INPUT_TABLES, NOW, STORE_TABLES, Tables
 
 ALL_TABLES = {**STORE_TABLES, **INPUT_TABLES}
+DATE_PARTITION = "created_date"
 
 
 def table_path(root: str, table: str) -> str:
@@ -55,14 +56,26 @@ def apply_defaults(df: DataFrame, table: str, now: dt.datetime | None = None) ->
 
 def append_table(df: DataFrame, root: str, table: str, partition_by: list[str] | None = None,
                  now: dt.datetime | None = None) -> None:
-    """Append rows to a stored table, creating it when missing; omitted columns get their defaults."""
+    """Append rows to a stored table, creating it when missing; omitted columns get their defaults.
+
+    A table stored by date gets its new rows by date as well: Spark reads no files beside partitions.
+    """
     writer = apply_defaults(df, table, now) if table in ALL_TABLES else df
+    if not partition_by and is_date_partitioned(df.sparkSession, table_path(root, table)):
+        writer, partition_by = writer.withColumn(DATE_PARTITION, F.to_date("created_at")), [DATE_PARTITION]
     w = writer.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(table_path(root, table))
 
 
+def is_date_partitioned(spark: SparkSession, path: str) -> bool:
+    """Whether the stored table has folders by date of creation."""
+    folders = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{DATE_PARTITION}=*")
+    found = folders.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folders)
+    return found is not None and len(found) > 0
+
+
 def create_tables(spark: SparkSession, root: str, tables: dict[str, T.StructType] | None = None) -> list[str]:
     """Create every missing store table as an empty typed Parquet dataset; return those created."""
     created = []
@@ -89,7 +102,7 @@ def write_store(tables: Tables, root: str, date_partitioned: bool = True) -> Non
     for name, df in tables.by_name().items():
         cols = [f.name for f in STORE_TABLES[name].fields]
         if date_partitioned and name in ("forum_content", "activity_logs"):
-            (df.select(*cols).withColumn("created_date", F.to_date("created_at"))
-             .write.mode("errorifexists").partitionBy("created_date").parquet(table_path(root, name)))
+            (df.select(*cols).withColumn(DATE_PARTITION, F.to_date("created_at"))
+             .write.mode("errorifexists").partitionBy(DATE_PARTITION).parquet(table_path(root, name)))
         else:
             df.select(*cols).write.mode("errorifexists").parquet(table_path(root, name))
