@@ -26,6 +26,7 @@ REPLICAS = 4           # lists that a boundary vector can stand in
 BOUNDARY = 1.10        # distance over the nearest one's, for storing
 OPENED = 64            # lists that a query can open
 REACH = 1.6            # distance over the nearest one's, for searching
+LEAST_OPENED = 16      # lists opened in any case
 LINKS = 16             # neighbours of a centroid in the graph
 
 
@@ -51,8 +52,8 @@ def fit_centroids(points: np.ndarray, count: int) -> np.ndarray:
 class CentroidGraph:
     """The centroids, each linked with its nearest ones and with a few far ones."""
 
-    def __init__(self, centroids: np.ndarray):
-        self.centroids = centroids
+    def __init__(self, centroids: np.ndarray, sizes: np.ndarray, least: int):
+        self.centroids, self.sizes, self.least = centroids, sizes, least
         distances = _squared(centroids, centroids)
         near = np.argsort(distances, axis=1)[:, 1:LINKS + 1]
         far = np.random.default_rng(2).integers(0, len(centroids), (len(centroids), 4))
@@ -64,7 +65,10 @@ class CentroidGraph:
         self.entries = np.unique(np.linspace(0, len(centroids) - 1, 8).astype(int))
 
     def search(self, query: np.ndarray) -> np.ndarray:
-        """The lists that a query opens, by a best-first walk that keeps the ``OPENED`` nearest centroids."""
+        """The lists that a query opens, by a best-first walk that keeps the ``OPENED`` nearest centroids.
+
+        Lists far beyond the nearest one stay closed, unless the nearer ones hold fewer than ``least`` entries.
+        """
         seen = np.zeros(len(self.centroids), bool)
         kept: list[tuple[float, int]] = []
         ahead: list[tuple[float, int]] = []
@@ -85,8 +89,12 @@ class CentroidGraph:
             if len(kept) == OPENED and distance > -kept[0][0]:
                 break
             visit(self.links[place])
-        nearest = -max(kept)[0]
-        return np.array([place for distance, place in kept if -distance <= nearest * REACH ** 2 + 1e-12])
+        order = np.array([place for _, place in sorted(kept, reverse=True)])
+        if self.sizes[order].sum() < self.least:
+            order = np.argsort(((self.centroids - query) ** 2).sum(1), kind="stable")
+        distances = ((self.centroids[order] - query) ** 2).sum(1)
+        enough = int(np.searchsorted(np.cumsum(self.sizes[order]), self.least)) + 1
+        return order[:max(enough, LEAST_OPENED, int((distances <= distances[0] * REACH ** 2).sum()))]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -161,7 +169,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, top: int = 20, key:
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(near[row, column])], names=["entry", "list"])
 
     def ask(batches):
-        graph = CentroidGraph(centroids)
+        graph = CentroidGraph(centroids, sizes, (top + 1) * REPLICAS)
         for batch in batches:
             vectors = _matrix(batch.column(1))
             opened = [graph.search(query) for query in np.hstack((vectors, np.zeros((len(vectors), 1))))]
@@ -172,6 +180,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, top: int = 20, key:
     spread = entries.select("entry", "vector").repartition("entry")
     stock = stored(spread.mapInArrow(store, "entry bigint, list bigint"))
     parts = stock.groupBy("list").agg(F.ceil(F.count("*") / PART_SIZE).alias("parts"))
+    sizes = np.zeros(len(centroids), np.int64)
+    for row in stock.groupBy("list").count().collect():
+        sizes[row["list"]] = row["count"]
     seekers = rows.where("asks").select("id", F.col("same").alias("entry")).distinct()
     asking = spread.join(seekers.select("entry").distinct(), "entry")
     stocked = stock.join(parts, "list").select("entry", "list", F.pmod("entry", "parts").alias("part"), F.lit(False).alias("query"))

@@ -10,6 +10,8 @@ group by group. No link is lost, and equal texts and large groups never become p
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,7 +24,7 @@ from agora.llm.words import STEP, mix, shingles_of, slices
 BLOCK = 256      # nodes compared with each other in one task's matrix, on average
 QUERIES = 512    # nodes of other blocks compared with a block in one task, on average
 GROUP = 16       # nodes sharing a token union
-SPARE = 16       # one part more for each so many
+SPARE = 10       # one part more for each so many
 FILTER_BITS = 26 # of the filter for the texts to compare, 8 MB; where it fills up, more texts are read twice
 TOKENS = 4096    # matrix columns held at a time
 _LARGEST = 1 << 40
@@ -84,6 +86,17 @@ def _digests(text: np.ndarray, hashes: np.ndarray, count: int) -> tuple[np.ndarr
     return sizes, mix(total + sizes.astype(np.uint64)).view(np.int64)
 
 
+def _pack(hashes: np.ndarray) -> bytes:
+    """The upper five bytes of each hash: few enough to send, and two texts' shingles still meet by chance in one pair of millions."""
+    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // 5, 8), np.uint8)
+    wide[:, 3:] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return wide.view(np.uint64).ravel()
+
+
 def overlaps(rows: tuple[np.ndarray, np.ndarray], columns: tuple[np.ndarray, np.ndarray],
              shape: tuple[int, int], tokens: int) -> np.ndarray:
     """How many tokens each row set shares with each column set; sets are (set index, token number) pairs."""
@@ -150,7 +163,7 @@ def _block_links(percent: int):
         table = table.sort_by("query")
         nodes = table.column("node").to_numpy()
         members = int((~table.column("query").to_numpy(zero_copy_only=False)).sum())
-        sets = [np.frombuffer(each, np.uint64) for each in table.column("shingles").to_pylist()]
+        sets = [_unpack(each) for each in table.column("shingles").to_pylist()]
         found = [[], []]
         if members:
             linked = links_in_block(sets, members, percent)
@@ -184,7 +197,7 @@ def _shingle_sets(plain: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 ends = np.searchsorted(owner, np.arange(len(part) + 1))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1).slice(first, len(part)), pa.array(node),
-                     pa.array([hashes[ends[i]:ends[i + 1]].tobytes() for i in range(len(part))], pa.binary())],
+                     pa.array([_pack(hashes[ends[i]:ends[i + 1]]) for i in range(len(part))], pa.binary())],
                     names=["_first", "node", "shingles"])
 
     kind = plain.schema["_key"].dataType.simpleString()
@@ -200,9 +213,11 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, key:
 
     Two documents link when the shared part of their distinct ``words``-word shingles is at least
     ``percent`` of the union; ``component_id`` is the smallest key reachable by links. A text with fewer words
-    has its whole sequence as its only shingle. Null, empty and blank texts have no shingles and stay alone. Repeated
+    has its whole sequence as its only shingle; ``percent`` is at least 80. Null, empty and blank texts have no shingles and stay alone. Repeated
     rows each get their row.
     """
+    if percent < 80:
+        raise ValueError("percent must be at least 80")
     bound_batches(docs.sparkSession)
     plain = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
 
@@ -223,19 +238,23 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, key:
                                                  names=["signature", "node"])
 
     keyed = stored(plain.mapInArrow(digest, f"_key {plain.schema['_key'].dataType.simpleString()}, node bigint, n_shingles bigint"))
-    nodes = keyed.where("n_shingles > 0").groupBy("node").agg(F.min("_key").alias("_first"))
+    nodes = keyed.where("n_shingles > 0").groupBy("node").agg(
+        F.min("_key").alias("_first"), F.first("n_shingles").alias("size"))
 
     same = Window.partitionBy("signature")
     shared = stored(plain.select("_text").mapInArrow(signatures, "signature bigint, node bigint")
                     .select("signature", "node", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"))
                     .where("low < high").select("signature", "node", "low").distinct())
-    families = stored(shared.groupBy("node").agg(F.min("low").alias("family")))
+    # Sets of linked nodes are in the same size band or in neighbouring ones.
+    band = F.floor(F.log("size") / math.log(100 / percent))
+    families = stored(shared.groupBy("node").agg(F.min("low").alias("low")).join(nodes, "node")
+                      .select("node", "_first", band.alias("band"), F.xxhash64("low", band).alias("family")))
     shares = families.groupBy("family").agg(F.count("*").alias("size"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
     homes = families.join(shares, "family").withColumn("place", F.pmod(F.xxhash64("node"), "blocks"))
     # A node visits the later blocks of its own family, and all blocks of the larger families that share a signature with it.
-    held = shared.select("signature", "node").join(families, "node").select("signature", "family").distinct()
-    ties = (held.join(held.select("signature", F.col("family").alias("other")), "signature")
-            .where("family < other").select("family", "other").distinct())
+    held = shared.select("signature", "node").join(families, "node").select("signature", "family", "band").distinct()
+    ties = (held.join(held.select("signature", F.col("family").alias("other"), F.col("band").alias("other_band")), "signature")
+            .where("family < other AND abs(band - other_band) <= 1").select("family", "other").distinct())
     sizes = shares.select("family", "size")
     ties = (ties.join(sizes, "family").join(sizes.select(F.col("family").alias("other"), F.col("size").alias("other_size")), "other")
             .select(F.when(F.col("size") > F.col("other_size"), F.col("other")).otherwise(F.col("family")).alias("family"),
@@ -251,12 +270,12 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, key:
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("salts", F.lit(1)) - 1)).alias("salt")))
     visitors = visits.join(crowd, ["family", "place"]).select(
         "node", "family", "place", F.lit(True).alias("query"), F.pmod(F.xxhash64("node", F.lit(1)), "salts").alias("salt"))
-    sets = _shingle_sets(plain, families.join(nodes, "node").select("_first", "node"), words)
+    sets = _shingle_sets(plain, families.select("_first", "node"), words)
     links = (members.unionByName(visitors).join(sets, "node")
              .groupBy("family", "place", "salt").applyInArrow(_block_links(percent), "a bigint, b bigint"))
 
     joined = connected_components(links, "a", "b")
-    rooted = nodes.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = nodes.drop("size").join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = rooted.groupBy("root").agg(F.min("_first").alias("component_id"))
     named = rooted.join(firsts, "root").select("node", "component_id")
     grouped = keyed.where("n_shingles > 0").join(named, "node").select("_key", "n_shingles", "component_id")

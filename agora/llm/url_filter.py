@@ -45,9 +45,14 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Col
 
 
 class Segmenter:
-    """Splits names into the likeliest words; an unknown word costs more with every letter."""
+    """Splits names into the likeliest words; an unknown word costs more with every letter.
+
+    A counted name that consists of two others, of three letters at least and no rarer than itself, is no word of its own.
+    """
 
     def __init__(self, counts: dict[str, int]):
+        counts = {word: count for word, count in counts.items() if not any(
+            counts.get(word[:cut], 0) >= count and counts.get(word[cut:], 0) >= count for cut in range(3, len(word) - 2))}
         total = sum(counts.values()) + 1
         self.cost = {word: -math.log(count / total) for word, count in counts.items()}
         self.unknown = math.log(total / 10)
