@@ -27,6 +27,7 @@ GROUP = 16       # nodes sharing a token union
 SPARE = 10       # one part more for each so many
 FILTER_BITS = 26 # of the filter for the texts to compare, 8 MB; where it fills up, more texts are read twice
 TOKENS = 4096    # matrix columns held at a time
+FEW = 8          # common signatures up to which two families are compared node by node
 _LARGEST = 1 << 40
 
 
@@ -176,9 +177,9 @@ def _block_links(percent: int):
 
 
 def _shingle_sets(plain: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The sorted shingle hashes of each wanted node, from the text of its first document.
+    """The sorted shingle hashes of each wanted node, from any document with that set.
 
-    A fixed-size filter of the wanted keys keeps other texts out of the shuffle.
+    A fixed-size filter of the nodes' first documents keeps other texts out of the shuffle.
     """
     bit = F.pmod(F.xxhash64("_first"), F.lit(1 << FILTER_BITS)) + 1
     parts = (wanted.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
@@ -191,20 +192,18 @@ def _shingle_sets(plain: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             place = batch.column(0).to_numpy()
             batch = batch.filter(pa.array((bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
-            for first, part in slices(batch.column(2)):
+            for _, part in slices(batch.column(1)):
                 owner, hashes = shingles_of(part, words)
                 _, node = _digests(owner, hashes, len(part))
                 ends = np.searchsorted(owner, np.arange(len(part) + 1))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(1).slice(first, len(part)), pa.array(node),
-                     pa.array([_pack(hashes[ends[i]:ends[i + 1]]) for i in range(len(part))], pa.binary())],
-                    names=["_first", "node", "shingles"])
+                    [pa.array(node), pa.array([_pack(hashes[ends[i]:ends[i + 1]]) for i in range(len(part))], pa.binary())],
+                    names=["node", "shingles"])
 
-    kind = plain.schema["_key"].dataType.simpleString()
     return (plain.where("_key IS NOT NULL")
-            .select(F.pmod(F.xxhash64("_key"), F.lit(1 << FILTER_BITS)).alias("_bit"), "_key", "_text")
-            .mapInArrow(run, f"_first {kind}, node bigint, shingles binary")
-            .join(wanted, ["_first", "node"]).select("node", "shingles").dropDuplicates(["node"]))
+            .select(F.pmod(F.xxhash64("_key"), F.lit(1 << FILTER_BITS)).alias("_bit"), "_text")
+            .mapInArrow(run, "node bigint, shingles binary").dropDuplicates(["node"])
+            .join(wanted.select("node"), "node"))
 
 
 def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id",
@@ -252,16 +251,22 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, key:
     shares = families.groupBy("family").agg(F.count("*").alias("size"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
     homes = families.join(shares, "family").withColumn("place", F.pmod(F.xxhash64("node"), "blocks"))
     # A node visits the later blocks of its own family, and all blocks of the larger families that share a signature with it.
-    held = shared.select("signature", "node").join(families, "node").select("signature", "family", "band").distinct()
-    ties = (held.join(held.select("signature", F.col("family").alias("other"), F.col("band").alias("other_band")), "signature")
-            .where("family < other AND abs(band - other_band) <= 1").select("family", "other").distinct())
-    sizes = shares.select("family", "size")
-    ties = (ties.join(sizes, "family").join(sizes.select(F.col("family").alias("other"), F.col("size").alias("other_size")), "other")
-            .select(F.when(F.col("size") > F.col("other_size"), F.col("other")).otherwise(F.col("family")).alias("family"),
-                    F.when(F.col("size") > F.col("other_size"), F.col("family")).otherwise(F.col("other")).alias("other")))
+    held = shared.select("signature", "node").join(
+        homes.select("node", "family", "band", "size"), "node")
+    holders = held.select("signature", "family", "band", "size").distinct()
+    common = stored(holders.join(
+        holders.select("signature", F.col("family").alias("other"), F.col("band").alias("other_band"),
+                       F.col("size").alias("other_size")), "signature")
+        .where("abs(band - other_band) <= 1 AND (size < other_size OR size = other_size AND family < other)")
+        .select("signature", "family", "other"))
+    ties = common.groupBy("family", "other").agg(F.count("*").alias("strength"))
+    # Families with few signatures in common met by chance or by a passage: only the nodes that hold those need to go.
+    few = common.join(ties.where(F.col("strength") <= FEW), ["family", "other"]).select("signature", "family", "other")
+    visiting = (few.join(held.select("signature", "family", "node"), ["signature", "family"]).select("node", "other").distinct()
+                .unionByName(families.join(ties.where(F.col("strength") > FEW), "family").select("node", "other")))
     later = homes.where("place + 1 < blocks").select(
         "node", "family", F.explode(F.sequence(F.col("place") + 1, F.col("blocks") - 1)).alias("place"))
-    across = (families.join(ties, "family").select("node", F.col("other").alias("family")).join(shares, "family")
+    across = (visiting.select("node", F.col("other").alias("family")).join(shares, "family")
               .select("node", "family", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("place")))
     visits = stored(later.unionByName(across))
     crowd = visits.groupBy("family", "place").agg(F.ceil(F.count("*") / QUERIES).alias("salts"))
