@@ -16,6 +16,13 @@ def calendar_date(ts: Column | str) -> Column:
     return F.to_date(ts)
 
 
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-free timestamp on its own clock, whatever the session's time zone."""
+    minutes = (F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    second = F.extract(F.lit("SECOND"), F.col(ts) if isinstance(ts, str) else ts)
+    return minutes * F.lit(60_000_000) + (second * F.lit(1_000_000)).cast("bigint")
+
+
 def guarded_pct(num: Column, den: Column) -> Column:
     """``num / max(den, 1) * 100`` in double arithmetic, dividing first."""
     return (num.cast("double") / F.greatest(den, F.lit(1)).cast("double")) * F.lit(100.0)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.expressions import (
-    WHITE_SPACE, calendar_date, code_points, guarded_pct, round_tenth_exact, simple_lower, squash_space, strip_space)
+    WHITE_SPACE, calendar_date, code_points, guarded_pct, round_tenth_exact, simple_lower, squash_space, strip_space, wall_micros)
 from agora.operators.relations import content_of_type, once, once_within, topic_ids, user_flags
 from agora.operators.skew import hot_keys, join_hot_split
 from agora.schema import MESSAGE, TOPIC, Tables
@@ -66,8 +66,7 @@ def topic_lifetime(tables: Tables) -> DataFrame:
             .agg(F.max("message_at").alias("last_message_at")))
     per_topic = (_message_counts(messages).join(last, "topic_id", "full")
                  .withColumnRenamed("topic_id", "content_id"))
-    active = F.floor((F.unix_micros(F.col("last_message_at").cast("timestamp_ltz"))
-                      - F.unix_micros(F.col("created_at").cast("timestamp_ltz"))) / F.lit(1_000_000)).cast("bigint")
+    active = F.floor((wall_micros("last_message_at") - wall_micros("created_at")) / F.lit(1_000_000)).cast("bigint")
     return topics.join(per_topic, "content_id", "left").select(
         "content_id", "created_at", "deleted_at", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
         "last_message_at", active.alias("active_seconds"), F.col("deleted_at").isNotNull().alias("is_deleted"))

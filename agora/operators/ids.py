@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from agora.functions.expressions import wall_micros
+
 
 def max_id(df: DataFrame, column: str) -> int:
     """The largest value of ``column``, 0 for an empty table."""
@@ -24,8 +26,10 @@ def max_id(df: DataFrame, column: str) -> int:
 
 def _as_number(df: DataFrame, column: str) -> Column:
     kind = df.schema[column].dataType
-    if isinstance(kind, (T.TimestampNTZType, T.TimestampType)):
-        return F.unix_micros(F.col(column).cast("timestamp_ltz")).cast("double")
+    if isinstance(kind, T.TimestampNTZType):
+        return wall_micros(column).cast("double")
+    if isinstance(kind, T.TimestampType):
+        return F.unix_micros(column).cast("double")
     if isinstance(kind, T.DateType):
         return F.datediff(F.col(column), F.lit("1970-01-01").cast("date")).cast("double")
     return F.col(column).cast("double")

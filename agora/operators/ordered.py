@@ -5,8 +5,8 @@ third of all logs would make that one task hold a third of the data. Here rows a
 per ``(key, bucket)``, and the links between consecutive buckets of a key go through a
 per-bucket summary. The bucket adapts to the key (:func:`time_bucket`): the few hot keys
 split by the minute of their timestamp, so one window group holds one minute of one key and
-the key's summary is bounded by the minutes in the time span; every other key keeps one
-bucket, so its summary is one row. The results equal the plain per-key window.
+the key's summary is bounded by the minutes in the time span; every other key stays whole
+(its bucket is NULL) and needs no summary. The results equal the plain per-key window.
 """
 
 from __future__ import annotations
@@ -23,14 +23,14 @@ def minute_bucket(ts: str | Column) -> Column:
 
 
 def time_bucket(key: str, ts: str, hot: list) -> Column:
-    """The window bucket of a row: the timestamp's minute for a key of ``hot``, else 0.
+    """The window bucket of a row: the timestamp's minute for a key of ``hot``, else NULL.
 
     A key outside ``hot`` holds at most a fair partition's share of rows (see
     :func:`agora.operators.skew.hot_keys`), so its whole history fits one window group.
     """
     if not hot:
-        return F.lit(0).cast("bigint")
-    return F.when(F.col(key).isin(hot), minute_bucket(ts)).otherwise(F.lit(0).cast("bigint"))
+        return F.lit(None).cast("bigint")
+    return F.when(F.col(key).isin(hot), minute_bucket(ts))
 
 
 def with_neighbours(df: DataFrame, key: str, order: list[str], values: list[str],
@@ -38,17 +38,18 @@ def with_neighbours(df: DataFrame, key: str, order: list[str], values: list[str]
     """Add ``prev`` and ``next``: structs of ``order + values`` of the key's neighbouring rows.
 
     ``order`` must be unique within a key. ``df`` must carry the ``bucket`` column, within a key
-    a non-decreasing function of ``order`` (for instance :func:`time_bucket` of the timestamp).
+    a non-decreasing function of ``order`` (for instance :func:`time_bucket` of the timestamp)
+    or NULL in all its rows.
     """
     fields = list(dict.fromkeys(order + values))
     row = F.struct(*fields)
     local = Window.partitionBy(key, bucket).orderBy(*order)
     rows = df.select("*", F.lag(row).over(local).alias("_prev_local"), F.lead(row).over(local).alias("_next_local"))
-    summary = df.groupBy(key, bucket).agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
+    summary = df.where(F.col(bucket).isNotNull()).groupBy(key, bucket).agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
     across = Window.partitionBy(key).orderBy(bucket)
     links = summary.select(key, bucket, F.lag("_last").over(across).alias("_prev_bucket"),
                            F.lead("_first").over(across).alias("_next_bucket"))
-    return (rows.join(links, [key, bucket])
+    return (rows.join(links, [key, bucket], "left")
             .withColumn("prev", F.coalesce("_prev_local", "_prev_bucket"))
             .withColumn("next", F.coalesce("_next_local", "_next_bucket"))
             .drop("_prev_local", "_next_local", "_prev_bucket", "_next_bucket"))
@@ -60,8 +61,9 @@ def running_count(df: DataFrame, key: str, order: list[str], flag: str, out: str
     local = Window.partitionBy(key, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     as_int = F.col(flag).cast("bigint")
     rows = df.withColumn("_local", F.sum(as_int).over(local))
-    totals = df.groupBy(key, bucket).agg(F.sum(as_int).alias("_total"))
+    totals = df.where(F.col(bucket).isNotNull()).groupBy(key, bucket).agg(F.sum(as_int).alias("_total"))
     before = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(key, bucket, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
-    return (rows.join(offsets, [key, bucket]).withColumn(out, F.col("_offset") + F.col("_local"))
+    return (rows.join(offsets, [key, bucket], "left")
+            .withColumn(out, F.coalesce("_offset", F.lit(0)) + F.col("_local"))
             .drop("_local", "_offset"))

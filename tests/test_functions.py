@@ -17,7 +17,7 @@ def _squash(s: str) -> str:
     return re.sub(r"[ \t\n\r]+", " ", lowered).strip(" \t\n\r")
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=15, deadline=None)
 @given(st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=1, max_size=200))
 def test_squash_and_strip_match_python(spark, texts):
     texts = texts + [None, "", "   ", "\t\n", "  a  b  "]
