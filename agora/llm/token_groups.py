@@ -1,11 +1,13 @@
 """Linking texts whose word shingles overlap by at least a given share (Jaccard similarity), exactly.
 
-Texts with equal shingle sets are one node. Nodes that may be linked are found through signatures of
-parts of their sets: two sets that differ in at most H shingles, dealt into H + 1 parts by hash, agree
-in a whole part. Similar nodes form groups, and a token-group matrix states which shingles occur in
-each group. A node is compared with a group's members only if its overlap with the group's token union is
-large enough for a link. So most of a family of near copies that are not quite similar enough is passed over
-group by group. No link is lost, and equal texts and large groups never become pairs.
+Texts with equal shingle sets are one node. Nodes that may be linked are found through signatures, of which
+linked nodes share at least two. Small sets have signatures of their parts: two sets that differ in at most H
+shingles, dealt into H + 2 parts by hash, agree in two whole parts. Larger sets have a fixed number, each of a few
+smallest hashes; two linked ones share fewer than two with a chance below one in a million millions, far below
+that of equal hashes of different texts in a large corpus. Similar nodes form groups, and a token-group matrix
+states which shingles occur in each group. A node is compared with a group's members only if its overlap with the
+group's token union is large enough for a link. So most of a family of near copies that are not quite similar
+enough is passed over group by group. Equal texts and large groups never become pairs.
 """
 
 from __future__ import annotations
@@ -27,12 +29,17 @@ GROUP = 16       # nodes sharing a token union
 SPARE = 10       # one part more for each so many
 FILTER_BITS = 26 # of the filter for the texts to compare, 8 MB; where it fills up, more texts are read twice
 TOKENS = 4096    # matrix columns held at a time
-FEW = 8          # common signatures up to which two families are compared node by node
+SHARED = 2       # signatures that two linked nodes have in common, at least
+SMALL = 128      # shingles up to which sets have signatures of their parts
+LEVELS = 16      # ways to order the shingles of a larger set
+CELLS = 16       # smallest hashes kept in each order
+JOINED = 4       # smallest hashes in a signature
+_ORDERS = mix(np.arange(1, LEVELS + 1, dtype=np.uint64) * STEP) | np.uint64(1)
 _LARGEST = 1 << 40
 
 
 def _bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Size bands, and the parts each needs: more than two linked sets can differ, the smaller one in the band.
+    """Size bands, and the parts each needs for linked sets, the smaller one in the band, to agree in ``SHARED`` of them.
 
     The larger of two linked sets is in the smaller one's band or in the next.
     """
@@ -40,6 +47,7 @@ def _bands(percent: int) -> tuple[np.ndarray, np.ndarray]:
     while edges[-1] < _LARGEST:
         edges.append(edges[-1] * 100 // percent + 1)
     parts = [((top - 1) + (top - 1) * 100 // percent) * (100 - percent) // (100 + percent) + 1 for top in edges[1:]]
+    parts = [part + SHARED - 1 if part > 1 else part for part in parts]
     return np.array(edges), np.array(parts)
 
 
@@ -48,14 +56,14 @@ def part_signatures(text: np.ndarray, hashes: np.ndarray, count: int, percent: i
 
     A part without shingles says nothing, so a few more parts are made than two linked sets can differ in. A set in
     which even more parts stay empty is dealt anew as well, as is any set that shares those parts with it. Sets too
-    small to differ from a linked one without being equal have no signatures.
+    small to differ from a linked one without being equal have no signatures, and bands above ``SMALL`` are left out.
     """
     edges, parts = _bands(percent)
     sizes = np.bincount(text, minlength=count)
     band = np.searchsorted(edges, sizes, "right") - 1
     owners, found = [], []
     for family in (band, band - 1):
-        wanted = (sizes > 0) & (family >= 0)
+        wanted = (sizes > 0) & (family >= 0) & (edges[np.maximum(family, 0)] <= SMALL)
         wanted[wanted] = parts[family[wanted]] > 1
         level = 0
         while wanted.any():
@@ -79,6 +87,27 @@ def part_signatures(text: np.ndarray, hashes: np.ndarray, count: int, percent: i
     return np.concatenate(owners), np.concatenate(found)
 
 
+def order_signatures(text: np.ndarray, hashes: np.ndarray, count: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of the larger sets from their smallest hashes in several random orders: set index and signature.
+
+    Two sets have the same smallest hash as often as their similarity says. A set whose smaller partners may be in a
+    band above ``SMALL`` has these signatures.
+    """
+    edges, _ = _bands(percent)
+    large = np.bincount(text, minlength=count) >= edges[np.searchsorted(edges, SMALL, "right")]
+    held = large[text]
+    owner, shingle = (np.cumsum(large) - 1)[text[held]] * CELLS, hashes[held]
+    found = []
+    for order in _ORDERS:
+        dealt = shingle * order
+        least = np.full(large.sum() * CELLS, np.iinfo(np.uint64).max, np.uint64)
+        np.minimum.at(least, owner + (dealt >> np.uint64(60)).astype(np.int64), dealt)
+        places = mix(order + np.arange(CELLS, dtype=np.uint64))
+        found.append(mix((mix(least.reshape(-1, CELLS) + places)).reshape(-1, CELLS // JOINED, JOINED).sum(2)))
+    signatures = np.concatenate(found, axis=1)
+    return np.repeat(np.flatnonzero(large), signatures.shape[1]), signatures.ravel()
+
+
 def _digests(text: np.ndarray, hashes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number of shingles and a 64-bit digest of the set."""
     total = np.zeros(count, np.uint64)
@@ -232,7 +261,8 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, key:
             for _, part in slices(batch.column(0)):
                 owner, hashes = shingles_of(part, words)
                 _, node = _digests(owner, hashes, len(part))
-                of, signature = part_signatures(owner, hashes, len(part), percent)
+                of, signature = (np.concatenate(both) for both in zip(
+                    part_signatures(owner, hashes, len(part), percent), order_signatures(owner, hashes, len(part), percent)))
                 yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(node[of])],
                                                  names=["signature", "node"])
 
@@ -246,24 +276,24 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, key:
                     .where("low < high").select("signature", "node", "low").distinct())
     # Sets of linked nodes are in the same size band or in neighbouring ones.
     band = F.floor(F.log("size") / math.log(100 / percent))
-    families = stored(shared.groupBy("node").agg(F.min("low").alias("low")).join(nodes, "node")
-                      .select("node", "_first", band.alias("band"), F.xxhash64("low", band).alias("family")))
+    close = F.when(F.col("common") >= SHARED, F.col("low"))
+    families = stored(shared.groupBy("node", "low").agg(F.count("*").alias("common"))
+                      .groupBy("node").agg(F.min(close).alias("low"), F.sum("common").alias("common"))
+                      .where(F.col("common") >= SHARED).join(nodes, "node")
+                      .select("node", "_first", band.alias("band"), F.xxhash64(F.coalesce("low", "node"), band).alias("family")))
     shares = families.groupBy("family").agg(F.count("*").alias("size"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
     homes = families.join(shares, "family").withColumn("place", F.pmod(F.xxhash64("node"), "blocks"))
-    # A node visits the later blocks of its own family, and all blocks of the larger families that share a signature with it.
-    held = shared.select("signature", "node").join(
-        homes.select("node", "family", "band", "size"), "node")
+    # A node visits the later blocks of its own family, and all blocks of the larger families with which it shares enough signatures.
+    held = stored(shared.select("signature", "node").join(homes.select("node", "family", "band", "size"), "node"))
     holders = held.select("signature", "family", "band", "size").distinct()
     common = stored(holders.join(
         holders.select("signature", F.col("family").alias("other"), F.col("band").alias("other_band"),
                        F.col("size").alias("other_size")), "signature")
         .where("abs(band - other_band) <= 1 AND (size < other_size OR size = other_size AND family < other)")
         .select("signature", "family", "other"))
-    ties = common.groupBy("family", "other").agg(F.count("*").alias("strength"))
-    # Families with few signatures in common met by chance or by a passage: only the nodes that hold those need to go.
-    few = common.join(ties.where(F.col("strength") <= FEW), ["family", "other"]).select("signature", "family", "other")
-    visiting = (few.join(held.select("signature", "family", "node"), ["signature", "family"]).select("node", "other").distinct()
-                .unionByName(families.join(ties.where(F.col("strength") > FEW), "family").select("node", "other")))
+    ties = common.groupBy("family", "other").agg(F.count("*").alias("strength")).where(F.col("strength") >= SHARED)
+    visiting = (common.join(ties, ["family", "other"]).join(held.select("signature", "family", "node"), ["signature", "family"])
+                .groupBy("node", "other").agg(F.count("*").alias("strength")).where(F.col("strength") >= SHARED))
     later = homes.where("place + 1 < blocks").select(
         "node", "family", F.explode(F.sequence(F.col("place") + 1, F.col("blocks") - 1)).alias("place"))
     across = (visiting.select("node", F.col("other").alias("family")).join(shares, "family")
