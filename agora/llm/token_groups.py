@@ -276,11 +276,9 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, key:
                     .where("low < high").select("signature", "node", "low").distinct())
     # Sets of linked nodes are in the same size band or in neighbouring ones.
     band = F.floor(F.log("size") / math.log(100 / percent))
-    close = F.when(F.col("common") >= SHARED, F.col("low"))
-    families = stored(shared.groupBy("node", "low").agg(F.count("*").alias("common"))
-                      .groupBy("node").agg(F.min(close).alias("low"), F.sum("common").alias("common"))
+    families = stored(shared.groupBy("node").agg(F.min("low").alias("low"), F.count("*").alias("common"))
                       .where(F.col("common") >= SHARED).join(nodes, "node")
-                      .select("node", "_first", band.alias("band"), F.xxhash64(F.coalesce("low", "node"), band).alias("family")))
+                      .select("node", "_first", band.alias("band"), F.xxhash64("low", band).alias("family")))
     shares = families.groupBy("family").agg(F.count("*").alias("size"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
     homes = families.join(shares, "family").withColumn("place", F.pmod(F.xxhash64("node"), "blocks"))
     # A node visits the later blocks of its own family, and all blocks of the larger families with which it shares enough signatures.

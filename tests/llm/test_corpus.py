@@ -30,13 +30,13 @@ DOCS = "doc_id bigint, text string, lang string, score string"
 ODD = ["", None, " ", "  a  b ", "▁x ▁ y", "<s> é\n日本😀", "1 2 3", "word " * 3000]
 
 
-def made_up_docs(spark, count=60, seed=5):
+def made_up_docs(spark, count=60, seed=5, longest=80):
     """Random texts with copies, near copies and odd rows, a null id and a repeated row."""
     rng = random.Random(seed)
-    texts = [" ".join(rng.choice(["the", "of", "ant", "bee", "cow", "dog", "elk", "fox"]) + str(rng.randint(0, 9)) for _ in range(rng.randint(1, 80)))
+    texts = [" ".join(rng.choice(["the", "of", "ant", "bee", "cow", "dog", "elk", "fox"]) + str(rng.randint(0, 9)) for _ in range(rng.randint(1, longest)))
              for _ in range(count)]
     for source in texts[:12]:
-        for edits in (0, 1, 2, 5):
+        for edits in (0, 1, 2, 5, longest // 40):
             words = source.split(" ")
             for _ in range(edits):
                 words[rng.randrange(len(words))] = f"new{rng.randint(0, 99)}"
@@ -50,9 +50,9 @@ def shingles(text, size):
     return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-@pytest.mark.parametrize("words, percent", [(4, 85), (5, 80)])
-def test_similar_groups_match_all_pairs(spark, words, percent):
-    docs = made_up_docs(spark)
+@pytest.mark.parametrize("words, percent, longest", [(4, 85, 80), (5, 80, 80), (5, 80, 900)])
+def test_similar_groups_match_all_pairs(spark, words, percent, longest):
+    docs = made_up_docs(spark, longest=longest)
     texts = {row.doc_id: shingles(row.text, words) for row in docs.collect()}
     parent = {key: key for key in texts}
 
