@@ -61,7 +61,7 @@ def part_signatures(text: np.ndarray, hashes: np.ndarray, count: int, percent: i
     edges, parts = _bands(percent)
     sizes = np.bincount(text, minlength=count)
     band = np.searchsorted(edges, sizes, "right") - 1
-    owners, found = [], []
+    owners, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for family in (band, band - 1):
         wanted = (sizes > 0) & (family >= 0) & (edges[np.maximum(family, 0)] <= SMALL)
         wanted[wanted] = parts[family[wanted]] > 1
