@@ -3,7 +3,7 @@
 Vectors get one more component that makes them equally long, which turns the largest inner product into the
 smallest distance. Centroids fitted on a bounded sample head the posting lists; a vector near a boundary stands in
 several lists. A query walks a neighbour graph of the centroids, held in each task's memory, and opens the lists whose
-centroid is not much farther than the nearest one. Long lists are cut into parts, so no task gets a whole crowded list.
+centroid is not much farther than the nearest one, up to a share of all lists. Long lists are cut into parts, so no task gets a whole crowded list.
 Equal vectors are one entry, which carries as many of their smallest ids as a result can show.
 """
 
@@ -24,8 +24,9 @@ PART_SIZE = 4096       # vectors of a list compared in one task
 TURNS = 8
 REPLICAS = 4           # lists that a boundary vector can stand in
 BOUNDARY = 1.10        # distance over the nearest one's, for storing
-OPENED = 64            # lists that a query can open
-REACH = 1.6            # distance over the nearest one's, for searching
+OPENED = 64            # lists that a query can open, where there are few
+OPENED_SHARE = 0.1     # share of the lists that a query can open, where there are many
+REACH = 1.2            # distance over the nearest one's, for searching
 LEAST_OPENED = 16      # lists opened in any case
 LINKS = 16             # neighbours of a centroid in the graph
 
@@ -49,11 +50,21 @@ def fit_centroids(points: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
+def lists_holding(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists that each point stands in, as pairs of point and list."""
+    distance = np.sqrt(_squared(points, centroids))
+    near = np.argsort(distance, axis=1)[:, :REPLICAS]
+    reach = np.take_along_axis(distance, near, 1)
+    row, column = np.nonzero(reach <= reach[:, :1] * BOUNDARY)
+    return row, near[row, column]
+
+
 class CentroidGraph:
     """The centroids, each linked with its nearest ones and with a few far ones."""
 
     def __init__(self, centroids: np.ndarray, sizes: np.ndarray, least: int):
         self.centroids, self.sizes, self.least = centroids, sizes, least
+        self.opened = max(OPENED, int(len(centroids) * OPENED_SHARE))
         distances = _squared(centroids, centroids)
         near = np.argsort(distances, axis=1)[:, 1:LINKS + 1]
         far = np.random.default_rng(2).integers(0, len(centroids), (len(centroids), 4))
@@ -65,7 +76,7 @@ class CentroidGraph:
         self.entries = np.unique(np.linspace(0, len(centroids) - 1, 8).astype(int))
 
     def search(self, query: np.ndarray) -> np.ndarray:
-        """The lists that a query opens, by a best-first walk that keeps the ``OPENED`` nearest centroids.
+        """The lists that a query opens, by a best-first walk that keeps the ``opened`` nearest centroids.
 
         Lists far beyond the nearest one stay closed, unless the nearer ones hold fewer than ``least`` entries.
         """
@@ -77,16 +88,16 @@ class CentroidGraph:
             places = places[~seen[places]]
             seen[places] = True
             for distance, place in zip(((self.centroids[places] - query) ** 2).sum(1).tolist(), places.tolist()):
-                if len(kept) < OPENED or distance < -kept[0][0]:
+                if len(kept) < self.opened or distance < -kept[0][0]:
                     heapq.heappush(ahead, (distance, place))
                     heapq.heappush(kept, (-distance, place))
-                    if len(kept) > OPENED:
+                    if len(kept) > self.opened:
                         heapq.heappop(kept)
 
         visit(self.entries)
         while ahead:
             distance, place = heapq.heappop(ahead)
-            if len(kept) == OPENED and distance > -kept[0][0]:
+            if len(kept) == self.opened and distance > -kept[0][0]:
                 break
             visit(self.links[place])
         order = np.array([place for _, place in sorted(kept, reverse=True)])
@@ -162,11 +173,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, top: int = 20, key:
 
     def store(batches):
         for batch in batches:
-            distance = np.sqrt(_squared(_stretched(_matrix(batch.column(1)), longest), centroids))
-            near = np.argsort(distance, axis=1)[:, :REPLICAS]
-            reach = np.take_along_axis(distance, near, 1)
-            row, column = np.nonzero(reach <= reach[:, :1] * BOUNDARY)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(near[row, column])], names=["entry", "list"])
+            row, place = lists_holding(_stretched(_matrix(batch.column(1)), longest), centroids)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(place)], names=["entry", "list"])
 
     def ask(batches):
         graph = CentroidGraph(centroids, sizes, (top + 1) * REPLICAS)

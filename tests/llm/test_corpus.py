@@ -15,7 +15,7 @@ import corpus_pipeline
 from agora.llm import queries
 from agora.llm.decontamination import find_leaks
 from agora.llm.language import identify_language, train_language_model
-from agora.llm.neighbours import nearest_neighbours
+from agora.llm.neighbours import CentroidGraph, fit_centroids, lists_holding, nearest_neighbours
 from agora.llm.pieces import encode_texts
 from agora.llm.sharding import assign_shards
 from agora.llm.token_counts import PieceCounter, count_tokens, read_vocabulary
@@ -143,6 +143,23 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert [got[100][rank] for rank in (1, 2)] != [100, 100] and 100 not in got[100].values()
 
 
+def test_neighbours_are_reached_among_thousands_of_lists():
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(320_000, 64)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    centroids = fit_centroids(points[:20_000], 2500)
+    held = [lists_holding(part, centroids) for part in np.array_split(points, 80)]
+    row = np.concatenate([rows + 4000 * part for part, (rows, _) in enumerate(held)])
+    place = np.concatenate([places for _, places in held])
+    graph = CentroidGraph(centroids, np.bincount(place, minlength=2500), 84)
+    hits = 0
+    for query in range(100):
+        reached = np.zeros(len(points), bool)
+        reached[row[np.isin(place, graph.search(points[query + 50_000]))]] = True
+        hits += reached[np.argsort(-(points @ points[query + 50_000]))[1:21]].sum()
+    assert hits >= 0.9 * 100 * 20, hits
+
+
 def test_benchmark_items_are_found_in_any_case(spark):
     item = "Which of the seven small rivers crosses the old northern border twice before it meets the sea?"
     texts = [f"intro words {item.upper()} more text", item.replace(" ", "\n"), "the old northern border", None, "", item[:40]]
