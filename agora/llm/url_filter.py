@@ -3,28 +3,25 @@
 Names run together in host names are split into words by the most probable path through a unigram model (Viterbi),
 whose counts come from the URLs themselves. Multinomial naive Bayes then weighs the words of host and path. It is
 trained on all URLs, where those with a seed word count as blocked, so it also learns the words that keep them company.
+The counts of all words stay in Spark tables, which are joined to the distinct names and URLs.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agora.llm.columns import without
+from agora.llm.columns import bound_batches, without
+from agora.llm.components import stored
 
 # Words that mark a URL as unwanted for training: gambling, pharmacy spam, adult and advertising sites.
 SEED_WORDS = ("ads", "adult", "bet", "bets", "bingo", "casino", "farm", "jackpot", "loans", "pills", "poker", "porn", "sex",
               "slots", "spam", "track", "tracker", "viagra", "xxx")
-VOCABULARY = 50_000
 LONGEST_WORD = 24
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -44,86 +41,83 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Col
     return rule, verdict
 
 
-class Segmenter:
-    """Splits names into the likeliest words; an unknown word costs more with every letter.
+def split_name(name: str, counts: dict[str, int], total: int) -> list[str]:
+    """The likeliest words of a name; an unknown word costs more with every letter."""
+    unknown = math.log(total / 10)
+    best = [(0.0, 0)]
+    for end in range(1, len(name) + 1):
+        best.append(min((best[start][0] + (math.log(total / counts[name[start:end]]) if name[start:end] in counts
+                                           else unknown + (end - start) * math.log(10)), start)
+                        for start in range(max(0, end - LONGEST_WORD), end)))
+    words, end = [], len(name)
+    while end:
+        words.append(name[best[end][1]:end])
+        end = best[end][1]
+    return words[::-1]
 
-    A counted name that consists of two others, of three letters at least and no rarer than itself, is no word of its own.
-    """
-
-    def __init__(self, counts: dict[str, int]):
-        counts = {word: count for word, count in counts.items() if not any(
-            counts.get(word[:cut], 0) >= count and counts.get(word[cut:], 0) >= count for cut in range(3, len(word) - 2))}
-        total = sum(counts.values()) + 1
-        self.cost = {word: -math.log(count / total) for word, count in counts.items()}
-        self.unknown = math.log(total / 10)
-        self.split = lru_cache(100_000)(self._split)
-
-    def _split(self, name: str) -> tuple[str, ...]:
-        best = [(0.0, 0)]
-        for end in range(1, len(name) + 1):
-            best.append(min((best[start][0] + self.cost.get(name[start:end], self.unknown + (end - start) * math.log(10)), start)
-                            for start in range(max(0, end - LONGEST_WORD), end)))
-        words, end = [], len(name)
-        while end:
-            words.append(name[best[end][1]:end])
-            end = best[end][1]
-        return tuple(reversed(words))
 
-    def words(self, host: str, path: str) -> list[str]:
-        """The words of host and path."""
-        return [word for name in _LETTERS.findall(f"{host} {path.lower()}") for word in self.split(name)]
+def split_names(names: DataFrame) -> DataFrame:
+    """The ``words`` of each ``name``, given how often each distinct name was ``seen``.
 
+    Every name of at most ``LONGEST_WORD`` letters is a word, unless it consists of two others, of three letters at least
+    and no rarer than itself.
+    """
+    short = names.where(F.length("name") <= LONGEST_WORD)
+    cuts = short.where(F.length("name") >= 6).select("name", "seen", F.explode(F.sequence(F.lit(3), F.length("name") - 3)).alias("cut"))
+    front, back = (short.select(F.col("name").alias(side), F.col("seen").alias(f"{side}_seen")) for side in ("front", "back"))
+    joined = (cuts.select("name", "seen", F.expr("substring(name, 1, cut)").alias("front"), F.expr("substring(name, cut + 1)").alias("back"))
+              .join(front, "front").where("front_seen >= seen").join(back, "back").where("back_seen >= seen").select("name").distinct())
+    words = stored(short.join(joined, "name", "left_anti").select(F.col("name").alias("piece"), "seen"))
+    total = (words.agg(F.sum("seen")).first()[0] or 0) + 1
+
+    keyed = names.select(F.xxhash64("name").alias("key"), "name")
+    pieces = keyed.select("key", F.explode(F.expr(
+        f"flatten(transform(sequence(1, length(name)), s -> transform(sequence(1, least({LONGEST_WORD}, length(name) - s + 1)), n -> substring(name, s, n))))"
+    )).alias("piece"))
+    known = pieces.join(words, "piece").groupBy("key").agg(F.collect_list("piece").alias("pieces"), F.collect_list("seen").alias("counts"))
+
+    def split(batches):
+        for batch in batches:
+            columns = [column.to_pylist() for column in batch.columns]
+            found = [split_name(name, dict(zip(pieces or (), counts or ())), total) for name, pieces, counts in zip(*columns)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], names=["name", "words"])
 
-def _most_frequent(rows: DataFrame, sums: list[str]) -> list:
-    total = sum(F.sum(name) for name in sums)
-    return (rows.groupBy("word").agg(total.alias("_total"), *[F.sum(name).alias(name) for name in sums])
-            .orderBy(F.desc("_total"), "word").limit(VOCABULARY).collect())
+    return keyed.join(known, "key", "left").select("name", "pieces", "counts").mapInArrow(split, "name string, words array<string>")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", seeds: tuple[str, ...] = SEED_WORDS) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``) for every URL.
 
     ``rules`` maps texts like ``example.com/en/`` to a verdict; the longest that fits decides, and the classifier
-    decides on the rest. A URL without words gets the more frequent verdict. A null URL has an empty host and path. The
-    ``VOCABULARY`` most frequent words are told apart; all rarer ones count as one unknown word. Existing columns of the
-    added names are replaced.
+    decides on the rest. A URL without words gets the more frequent verdict. A null URL has an empty host and path.
+    Existing columns of the added names are replaced.
     """
+    bound_batches(pages.sparkSession)
     host, path = host_and_path(F.col(url))
-    parts = pages.select(host.alias("host"), path.alias("path"))
-    names = parts.select(F.explode(F.regexp_extract_all(F.lower(F.concat_ws(" ", "host", "path")), F.lit(r"(\p{L}+)"), 1)).alias("word"))
-    segmenter_counts = {row["word"]: row["seen"] for row in _most_frequent(names.withColumn("seen", F.lit(1)), ["seen"])}
-
-    def count_words(batches):
-        segmenter = Segmenter(segmenter_counts)
-        for batch in batches:
-            counts = {True: Counter(), False: Counter()}
-            for one_host, one_path in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = segmenter.words(one_host, one_path)
-                blocked = not set(seeds).isdisjoint(words)
-                counts[blocked].update(words)
-                counts[blocked][""] += 1
-            words = sorted(counts[True] | counts[False])
-            yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string()), "block": pa.array([counts[True][w] for w in words], pa.int64()),
-                                              "allow": pa.array([counts[False][w] for w in words], pa.int64())})
-
-    table = {row["word"]: (row["block"], row["allow"]) for row in
-             _most_frequent(parts.mapInArrow(count_words, "word string, block bigint, allow bigint"), ["block", "allow"])}
-    urls = table.pop("", (0, 0))
-    totals = [sum(pair[side] for pair in table.values()) + len(table) + 1 for side in (0, 1)]
-    weights = {word: math.log((block + 1) / totals[0]) - math.log((allow + 1) / totals[1]) for word, (block, allow) in table.items()}
-    prior, unknown = math.log((urls[0] + 1) / (urls[1] + 1)), math.log(totals[1] / totals[0])
+    letters = F.regexp_extract_all(F.lower(F.concat_ws(" ", "host", "path")), F.lit(r"(\p{L}+)"), 1)
+    sites = stored(pages.select(host.alias("host"), path.alias("path")).groupBy("host", "path").agg(F.count("*").alias("seen")))
+    named = sites.select("host", "path", "seen", F.explode(letters).alias("name"))
+    names = stored(named.groupBy("name").agg(F.sum("seen").alias("seen")))
+    blocked = F.arrays_overlap("words", F.array(*[F.lit(seed) for seed in seeds]).cast("array<string>"))
+    worded = stored(named.join(stored(split_names(names)), "name").groupBy("host", "path", "seen")
+                    .agg(F.flatten(F.collect_list("words")).alias("words")).withColumn("blocked", blocked))
+
+    urls = sites.agg(F.sum("seen")).first()[0] or 0
+    unwanted = worded.where("blocked").agg(F.sum("seen")).first()[0] or 0
+    prior = math.log((unwanted + 1) / (urls - unwanted + 1))
+    spelled = worded.select("host", "path", "seen", "blocked", F.explode("words").alias("word"))
+    counts = stored(spelled.groupBy("word").agg(F.sum(F.when(F.col("blocked"), F.col("seen")).otherwise(0)).alias("block"),
+                                                F.sum(F.when(F.col("blocked"), 0).otherwise(F.col("seen"))).alias("allow")))
+    block, allow = (total or 0 for total in counts.agg(F.sum("block"), F.sum("allow")).first())
+    # One more sighting, shared out as all words are, leaves a word without any sighting at weight 0.
+    extra = 1 / max(block + allow, 1)
+    weights = counts.select("word", (F.log(F.col("block") / max(block, 1) + extra) - F.log(F.col("allow") / max(allow, 1) + extra)).alias("weight"))
+    judged = stored(sites.join(spelled.join(weights, "word").groupBy("host", "path").agg(F.sum("weight").alias("weight")), ["host", "path"], "left")
+                    .select(F.col("host").alias("_host"), F.col("path").alias("_path"),
+                            F.when(F.coalesce("weight", F.lit(0.0)) + prior > 0, "block").otherwise("allow").alias("_verdict")))
 
     kept = without(pages, ["host", "path", "rule", "verdict"])
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
-    ruled = kept.withColumns({"host": host, "path": path}).withColumn("rule", rule).withColumn("verdict", verdict)
-
-    def decide(batches):
-        segmenter = Segmenter(segmenter_counts)
-        for batch in batches:
-            places = [batch.schema.names.index(name) for name in ("host", "path", "verdict")]
-            hosts, paths, given = (batch.column(place).to_pylist() for place in places)
-            found = [kind or ("block" if prior + sum(weights.get(word, unknown) for word in segmenter.words(h, p)) > 0 else "allow")
-                     for h, p, kind in zip(hosts, paths, given)]
-            yield batch.set_column(places[2], "verdict", pa.array(found, pa.string()))
-
-    return ruled.mapInArrow(decide, ruled.schema)
+    return (kept.withColumns({"host": host, "path": path})
+            .join(judged, (F.col("host") == F.col("_host")) & (F.col("path") == F.col("_path")))
+            .withColumn("rule", rule).withColumn("verdict", F.coalesce(verdict, "_verdict")).drop("_host", "_path", "_verdict"))

@@ -124,6 +124,15 @@ def test_urls_follow_the_longest_rule_and_then_their_words(spark):
     assert (found[0].host, found[0].path, found[4].host, found[5].path) == ("a.net", "/x", "", "")
 
 
+def test_clean_urls_with_rare_words_are_allowed(spark):
+    rng = random.Random(2)
+    rare = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(60_000)]
+    urls = ["http://{}.{}/{}/{}/{}/{}".format(*(rare[i - back] for back in range(6))) for i in range(len(rare))] + ["http://casino.com/play"] * 3000
+    found = judge_urls(spark.createDataFrame([(url,) for url in urls], "url string"), {})
+    counts = found.groupBy((F.col("host") == "casino.com").alias("unwanted"), "verdict").count().collect()
+    assert {tuple(row) for row in counts} == {(False, "allow", 60_000), (True, "block", 3000)}
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(3000, 16)).round(4)
