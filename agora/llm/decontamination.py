@@ -1,10 +1,8 @@
 """Finding benchmark items inside documents.
 
-Every window of a document that is as long as an item and holds one of its word shingles gets a SimHash of its
-weighted shingles. The items' fingerprints are cut into one block more than the search radius, so a
-fingerprint within the radius agrees with the item's in at least one whole block and the block tables miss none.
-The exact weighted-shingle similarity then decides on each candidate. A window without any shingle of an item has
-similarity 0 and needs no fingerprint. Words are compared without case, ASCII punctuation and symbols.
+A window of a document is as long as an item and is compared by their weighted word shingles. The weight of the item's
+shingles that start in a window bounds the similarity from above, so only windows that can reach the threshold are compared
+exactly, and none that reaches it is missed. Words are compared without case, ASCII punctuation and symbols.
 """
 
 from __future__ import annotations
@@ -18,29 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agora.llm.columns import add_text_columns, without
-from agora.llm.words import mix, sequence_hashes, words_of
+from agora.llm.words import sequence_hashes, words_of
 
 WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 15
-BLOCK_BITS = 64 // (RADIUS + 1)
 ITEM_BYTES = 64 << 20
 _FILTER_BITS = 20
 LEAK = T.StructType([T.StructField("item", T.LongType()), T.StructField("start_word", T.LongType()),
                      T.StructField("n_words", T.LongType()), T.StructField("similarity", T.DoubleType())])
 
 
-def _signs(shingles: np.ndarray) -> np.ndarray:
-    """Each shingle's 64 fingerprint votes, 1 or -1."""
-    return np.unpackbits(mix(shingles).view(np.uint8).reshape(-1, 8), axis=1).astype(np.float64) * 2 - 1
-
-
-def _fingerprints(votes: np.ndarray) -> np.ndarray:
-    return np.packbits(votes > 0, axis=1).view(np.uint64).ravel()
-
-
 class ItemIndex:
-    """The items' shingles, their weights and the fingerprint blocks."""
+    """The items' shingles and their weights."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
         words = words_of(pa.array([text for _, text in items], pa.large_string()), plain=True)
@@ -56,11 +43,7 @@ class ItemIndex:
         self.weights = np.array([1 / len(self.items_of[shingle]) for shingle in self.known.tolist()])
         self.maybe = np.zeros(1 << _FILTER_BITS, bool)
         self.maybe[self.known >> np.uint64(64 - _FILTER_BITS)] = True
-        self.blocks: dict[tuple[int, int, int], list[int]] = defaultdict(list)
-        self.prints = np.array([self.fingerprint(shingles) for shingles in self.shingles], np.uint64)
-        for item, value in enumerate(self.prints.tolist()):
-            for block in range(RADIUS + 1):
-                self.blocks[int(self.sizes[item]), block, value >> block * BLOCK_BITS & (1 << BLOCK_BITS) - 1].append(item)
+        self.totals = [self.weigh(np.unique(shingles)).sum() for shingles in self.shingles]
 
     def weigh(self, shingles: np.ndarray) -> np.ndarray:
         """A shingle's weight: one over the number of items that hold it, one if none does."""
@@ -69,15 +52,6 @@ class ItemIndex:
         place = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
         return np.where(self.known[place] == shingles, self.weights[place], 1.0)
 
-    def fingerprint(self, shingles: np.ndarray) -> int:
-        return int(_fingerprints((_signs(shingles) * self.weigh(shingles)[:, None]).sum(0, keepdims=True))[0])
-
-    def near(self, value: int, size: int) -> list[int]:
-        """The items of this size whose fingerprint is within the radius."""
-        found = {item for block in range(RADIUS + 1)
-                 for item in self.blocks.get((size, block, value >> block * BLOCK_BITS & (1 << BLOCK_BITS) - 1), ())}
-        return [item for item in found if (value ^ int(self.prints[item])).bit_count() <= RADIUS]
-
     def similarity(self, item: int, shingles: np.ndarray) -> float:
         """The weight of the common distinct shingles over the weight of all."""
         own, other = np.unique(self.shingles[item]), np.unique(shingles)
@@ -86,29 +60,23 @@ class ItemIndex:
 
     def leaks(self, hashes: np.ndarray, hits: dict[int, list[int]]) -> list[dict]:
         """The best window for each item found in one text, given the positions of known shingles by item."""
-        starts: dict[int, set[int]] = defaultdict(set)
-        for item, places in hits.items():
-            size = min(int(self.sizes[item]), len(hashes))
-            reach = np.arange(size - min(WORDS, size) + 1)
-            ranges = np.unique(np.array(places)[:, None] - reach)
-            starts[int(self.sizes[item])].update(np.clip(ranges, 0, len(hashes) - size).tolist())
-        best: dict[int, tuple] = {}
-        for full, places in starts.items():
-            size, runs = min(full, len(hashes)), sequence_hashes(hashes, min(WORDS, full))
-            count = size - min(WORDS, full) + 1
-            for low, windows in _stretches(np.array(sorted(places))):
-                part = runs[low:windows[-1] + count]
-                if count < 1 or not len(part):
-                    continue
-                sums = np.concatenate((np.zeros((1, 64)), np.cumsum(_signs(part) * self.weigh(part)[:, None], axis=0)))
-                values = _fingerprints(sums[windows - low + count] - sums[windows - low])
-                for start, value in zip(windows.tolist(), values.tolist()):
-                    for item in self.near(value, full):
-                        rank = (self.similarity(item, runs[start:start + count]), -start, size)
-                        if rank[0] >= SIMILARITY and rank > best.get(item, (0,)):
-                            best[item] = rank
-        return [{"item": self.ids[item], "start_word": -start, "n_words": size, "similarity": similarity}
-                for item, (similarity, start, size) in sorted(best.items())]
+        found = []
+        for item, places in sorted(hits.items()):
+            full = int(self.sizes[item])
+            size, width = min(full, len(hashes)), min(WORDS, full)
+            count, places = size - width + 1, np.array(places)
+            runs = sequence_hashes(hashes, width)
+            sums = np.concatenate(([0.0], np.cumsum(self.weigh(runs[places]))))
+            least = SIMILARITY * self.totals[item] - 1e-9
+            if count < 1 or sums[-1] < least:
+                continue
+            starts = np.unique(np.clip(places[:, None] - np.arange(count), 0, len(hashes) - size))
+            held = sums[np.searchsorted(places, starts + count)] - sums[np.searchsorted(places, starts)]
+            ranks = [(self.similarity(item, runs[start:start + count]), -start) for start in starts[held >= least].tolist()]
+            similarity, start = max(ranks, default=(0.0, 0))
+            if similarity >= SIMILARITY:
+                found.append({"item": self.ids[item], "start_word": -start, "n_words": size, "similarity": similarity})
+        return found
 
     def find(self, texts: pa.Array) -> list[list[dict]]:
         """The leaks of each text."""
@@ -127,12 +95,6 @@ class ItemIndex:
                 for i in range(len(texts))]
 
 
-def _stretches(places: np.ndarray):
-    """Runs of neighbouring window starts, with the first of each."""
-    for run in np.split(places, np.flatnonzero(np.diff(places) > 64) + 1):
-        yield int(run[0]), run
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
                item_text: str = "text") -> DataFrame:
     """Add ``leaks``: the benchmark items that each whole text holds, with place, length and similarity.

@@ -178,6 +178,30 @@ def test_benchmark_items_are_found_in_any_case(spark):
     assert found == {0: [(5, 2)], 1: [(5, 0)], 2: [], 3: [], 4: [], 5: []}
 
 
+def test_edited_benchmark_items_are_found_even_if_items_share_a_passage(spark):
+    rng = random.Random(6)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    items, holders = [], defaultdict(set)
+    for _ in range(60):
+        passage = [word() for _ in range(40)]
+        items += [passage + [word() for _ in range(30)] for _ in range(4)]
+    cut = lambda words: {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    for place, item in enumerate(items):
+        for shingle in cut(item):
+            holders[shingle].add(place)
+    weight = lambda found: sum(1 / max(len(holders.get(shingle, ())), 1) for shingle in found)
+    texts, expected = [], set()
+    for place, item in enumerate(items):
+        edited = [*item]
+        edited[-rng.randint(1, 4)] = word()
+        if weight(cut(item) & cut(edited)) / weight(cut(item) | cut(edited)) >= 0.8:
+            expected.add((place, place))
+        texts.append(" ".join([word(), *edited, word()]))
+    found = find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"),
+                       spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id int, text string"))
+    assert len(expected) > 100 and expected <= {(row.doc_id, leak["item"]) for row in found.collect() for leak in row.leaks}
+
+
 @pytest.mark.parametrize("name, least", [("document_languages", 0.95), ("document_toxicity", 0.95)])
 def test_held_out_accuracy(spark, name, least):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
