@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm.decontamination import find_leaks
+from agora.llm.decontamination import WORDS, find_leaks
 from agora.llm.language import UNDETERMINED, identify_language, train_language_model
 from agora.llm.pieces import encode_texts
 from agora.llm.queries import piece_model, read
@@ -50,9 +50,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark table."""
+    """Drop documents that hold an item of the benchmark table; items of fewer than ``WORDS`` words occur in any text and don't count."""
     benchmark = read(spark, root, "benchmark")
-    return keep_where(docs, lambda texts: find_leaks(texts, benchmark), F.size("leaks") == 0)
+    return keep_where(docs, lambda texts: find_leaks(texts, benchmark), ~F.exists("leaks", lambda leak: leak["n_words"] >= WORDS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

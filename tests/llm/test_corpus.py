@@ -242,3 +242,10 @@ def test_pipeline_stages_keep_the_columns_and_drop_what_they_should(spark):
     assert left.count() == similar_text_groups(docs).select("component_id").distinct().count()
     known = {row.text for row in corpus_pipeline.keep_known_languages(spark, docs, root).collect()}
     assert not known & {"", None, " ", "1 2 3"} and "  a  b " in known
+
+
+def test_pipeline_keeps_documents_that_hold_only_a_short_benchmark_item(spark, tmp_path):
+    long = "which river crosses the old border twice"
+    spark.createDataFrame([(1, "Yes"), (2, long)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, "yes it rains"), (2, f"asked {long} today")], "doc_id int, text string")
+    assert [row.doc_id for row in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()] == [1]
