@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.llm.decontamination import find_leaks
+from agora.llm.exact_copies import equal_text_groups
+from agora.llm.importance import draw_like_target
 from agora.llm.language import identify_language, train_language_model
 from agora.llm.neighbours import nearest_neighbours
 from agora.llm.pieces import encode_texts
 from agora.llm.sharding import assign_shards
+from agora.llm.token_alignment import align_tokens
 from agora.llm.token_counts import count_tokens, read_vocabulary
 from agora.llm.token_groups import similar_text_groups
 from agora.llm.toxicity import score_toxicity, train_toxicity_model
@@ -23,6 +26,8 @@ from agora.sources.store import table_path
 SHARDS = 40
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_MODEL = "byte_bpe_50k.json"
+DRAWN_PERCENT = 5
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -104,3 +109,23 @@ def page_archive_records(spark: SparkSession, root: str) -> DataFrame:
     return read_archives(archives).select(
         F.col("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("bigint").alias("refers_to"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of equal texts, of which the newest document stays."""
+    docs = read(spark, root, "documents").select(
+        "doc_id", "text", F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256).alias("text_sha256"))
+    return equal_text_groups(docs, keep=("text_sha256",)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    folder = os.path.dirname(piece_model())
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return align_tokens(docs, os.path.join(folder, BYTE_LEVEL_MODEL), piece_model(), outputs=("groups_sha256",)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts; one in twenty is drawn by it."""
+    return draw_like_target(read(spark, root, "documents"), read(spark, root, "benchmark"), DRAWN_PERCENT)
