@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.operators import (
-    activity, approx, behaviour, content, graph, ingest, metrics, quality, relations, sampling)
+    activity, approx, behaviour, content, graph, ingest, metrics, quality, recommend, relations, sampling, sessions)
 from agora.session import work_dir
 from agora.sources.store import read_store, read_table
 
@@ -145,6 +145,14 @@ def login_sessions(spark: SparkSession, root: str) -> DataFrame:
     return activity.login_sessions(read_table(spark, root, "activity_logs"))
 
 
+def action_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.action_transitions(read_table(spark, root, "activity_logs"))
+
+
+def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.peak_concurrent_sessions(read_table(spark, root, "activity_logs"))
+
+
 def activity_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return activity.activity_by_hour_of_day(t.logs, t.actions)
@@ -283,6 +291,10 @@ def user_activity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.user_activity_clusters(read_table(spark, root, "activity_logs"))
 
 
+def recommend_topics(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.recommend_topics(_tables(spark, root))
+
+
 MONTH = (dt.date(2025, 1, 1), dt.date(2025, 1, 31))
 SEED = 42
 

@@ -94,6 +94,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def write_by_date(df: DataFrame, path: str) -> None:
+    """Write rows into a folder for each date of ``created_at``, in files of even size instead of one for each task and date."""
+    (df.withColumn(DATE_PARTITION, F.to_date("created_at")).hint("rebalance", DATE_PARTITION)
+     .write.mode("errorifexists").partitionBy(DATE_PARTITION).parquet(path))
+
+
 def write_store(tables: Tables, root: str, date_partitioned: bool = True) -> None:
     """Write all seven tables under a new ``root``; content and logs are partitioned by date.
 
@@ -102,7 +108,6 @@ def write_store(tables: Tables, root: str, date_partitioned: bool = True) -> Non
     for name, df in tables.by_name().items():
         cols = [f.name for f in STORE_TABLES[name].fields]
         if date_partitioned and name in ("forum_content", "activity_logs"):
-            (df.select(*cols).withColumn(DATE_PARTITION, F.to_date("created_at"))
-             .write.mode("errorifexists").partitionBy(DATE_PARTITION).parquet(table_path(root, name)))
+            write_by_date(df.select(*cols), table_path(root, name))
         else:
             df.select(*cols).write.mode("errorifexists").parquet(table_path(root, name))
