@@ -1,10 +1,11 @@
 """Toxicity scores learned from confirmed toxic texts and unlabelled text.
 
-Unlabelled text holds toxic texts too, in the share that the class prior states. The classifier
+Unlabelled text holds toxic texts too, in a share that is estimated from it. The classifier
 therefore minimizes the non-negative positive-unlabelled risk: the unlabelled texts' loss as negatives,
-less the prior's part of the toxic texts' loss as negatives; when that estimate falls below
-zero, its gradient is turned round. The features are byte n-grams that toxic texts hold more often
-than the rest, so parts of words count in any language.
+less the share's part of the toxic texts' loss as negatives; when that estimate falls below
+zero, its gradient is turned round. The features are the words that toxic texts hold clearly more often than unlabelled ones.
+Labelled texts kept aside tell how many toxic and clean texts a limit marks. Together with the number of unlabelled texts that it marks,
+that gives the share of toxic ones among them, and the limit with the fewest errors at that share, whatever share the labels have.
 """
 
 from __future__ import annotations
@@ -17,28 +18,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agora.llm.columns import add_text_columns
+from agora.llm.columns import add_text_columns, bound_batches
 from agora.llm.samples import sample_by_class
-from agora.llm.words import STEP
+from agora.llm.words import slices, words_of
 
-SIZE = 6
 BITS = 20
 FEATURES = 1536
+EVIDENCE = 20.0      # of a word, as a log-likelihood ratio (G-test)
 TOXIC_ROWS = 2000
+CLEAN_ROWS = 2000
 UNLABELLED_ROWS = 6000
 ROUNDS = 200
 RATE = 0.03
 WEIGHT_DECAY = 1e-4
+FIRST_SHARE = 0.1
+UNLABELLED, TOXIC, ASIDE_TOXIC, ASIDE_CLEAN = range(4)
 
 
-def ngrams(text: str | None) -> np.ndarray:
-    """The cells of a text's n-grams of ``SIZE`` bytes; repeated ones repeat."""
-    data = np.frombuffer((text or "").lower().encode(), np.uint8).astype(np.uint64)
-    count = max(len(data) - SIZE + 1, 0)
-    code = np.zeros(count, np.uint64)
-    for place in range(SIZE):
-        code = (code << np.uint64(8)) | data[place:place + count]
-    return ((code * STEP) >> np.uint64(64 - BITS)).astype(np.int64)
+def held_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of each text: text index and the cell that the word hashes to."""
+    words = words_of(texts, plain=True)
+    pairs = np.unique(words.text << BITS | (words.hashes >> np.uint64(64 - BITS)).astype(np.int64))
+    return pairs >> BITS, pairs & ((1 << BITS) - 1)
 
 
 def _sigmoid(value: np.ndarray) -> np.ndarray:
@@ -52,17 +53,13 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
-    def score(self, text: str | None) -> float:
-        cells = ngrams(text)
-        cells = np.unique(cells[self.weights[cells] != 0])
-        return float(_sigmoid(self.weights[cells].sum(dtype=np.float64) + self.intercept))
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        text, cell = held_words(texts)
+        return _sigmoid(np.bincount(text, self.weights[cell], len(texts)) + self.intercept)
 
 
 def fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
-    """Weights and intercept of the logistic classifier with the least non-negative risk.
-
-    The intercept is set at last so that the classifier marks the prior's share of unlabelled text.
-    """
+    """Weights and intercept of the logistic classifier with the least non-negative risk, if ``prior`` is the toxic share of unlabelled text."""
     toxic, unlabelled = toxic.astype(np.float32), unlabelled.astype(np.float32)
     weights, intercept = np.zeros(toxic.shape[1], np.float32), 0.0
     mean, square = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
@@ -79,67 +76,87 @@ def fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.nda
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         step = RATE * mean / (1 - 0.9 ** turn) / (np.sqrt(square / (1 - 0.99 ** turn)) + 1e-8)
         weights, intercept = weights - step[:-1].astype(np.float32), intercept - step[-1]
-    return weights, -float(np.quantile(unlabelled @ weights, 1 - prior))
+    return weights, float(intercept)
+
+
+def best_limit(toxic: np.ndarray, clean: np.ndarray, unlabelled: np.ndarray) -> tuple[float, float]:
+    """The limit that makes the fewest errors among unlabelled texts, and their toxic share, from the scores of all three groups."""
+    seen = np.unique(np.concatenate((toxic, clean)))
+    limits = np.append((seen[1:] + seen[:-1]) / 2, seen[-1] + 1)
+    hit, alarm, marked = (1 - np.searchsorted(np.sort(each), limits, "right") / len(each) for each in (toxic, clean, unlabelled))
+    clearest = int((hit - alarm).argmax())
+    share = (marked[clearest] - alarm[clearest]) / max(hit[clearest] - alarm[clearest], 1e-3)
+    share = float(np.clip(share, 1 / len(unlabelled), 0.99))
+    return float(limits[(share * (1 - hit) + (1 - share) * alarm).argmin()]), share
 
 
-def _cell_counts(picked: DataFrame, text: str) -> DataFrame:
-    """In how many toxic and unlabelled texts of the sample each n-gram cell occurs."""
+def _telling_words(picked: DataFrame, sizes: dict[int, int], text: str) -> np.ndarray:
+    """The cells of at most ``FEATURES`` words with the clearest surplus in toxic texts of the sample."""
     def run(batches):
         counts = np.zeros((2, 1 << BITS), np.int64)
         for batch in batches:
-            for value, kind in zip(batch.column(0), batch.column(1)):
-                counts[kind.as_py()][np.unique(ngrams(value.as_py()))] += 1
+            kinds = batch.column(1).to_numpy()
+            for first, part in slices(batch.column(0)):
+                owner, cell = held_words(part)
+                np.add.at(counts, (kinds[first + owner], cell), 1)
         cells = np.flatnonzero(counts.any(0))
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[1][cells]), pa.array(counts[0][cells])],
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[TOXIC][cells]), pa.array(counts[UNLABELLED][cells])],
                                          names=["cell", "toxic", "rest"])
 
-    return (picked.select(text, "_class").mapInArrow(run, "cell bigint, toxic bigint, rest bigint")
-            .groupBy("cell").agg(F.sum("toxic").alias("toxic"), F.sum("rest").alias("rest")))
+    n_toxic, n_rest = (F.lit(float(max(sizes.get(kind, 0), 1))) for kind in (TOXIC, UNLABELLED))
+    rest = F.greatest("rest", F.lit(0.5))
+    expected = (F.col("toxic") + rest) / (n_toxic + n_rest)
+    evidence = 2 * (F.col("toxic") * F.log(F.col("toxic") / (expected * n_toxic)) + rest * F.log(rest / (expected * n_rest)))
+    found = (picked.where(F.col("_class").isin(TOXIC, UNLABELLED)).select(text, "_class").mapInArrow(run, "cell bigint, toxic bigint, rest bigint")
+             .groupBy("cell").agg(F.sum("toxic").alias("toxic"), F.sum("rest").alias("rest"))
+             .where((F.col("toxic") > 1) & (F.col("toxic") / n_toxic > rest / n_rest) & (evidence > EVIDENCE))
+             .orderBy(F.desc(evidence), "cell").limit(FEATURES))
+    return np.array(sorted(row[0] for row in found.collect()), np.int64)
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                          toxic: str = "toxic") -> ToxicityModel:
     """Learn from the toxic rows of ``labels`` and from ``docs`` taken as unlabelled text.
 
-    The class prior is the toxic share of ``labels``. About ``TOXIC_ROWS`` toxic and ``UNLABELLED_ROWS``
-    other documents are used. Without a toxic row every text scores 0.
+    About ``TOXIC_ROWS`` toxic, ``CLEAN_ROWS`` clean and ``UNLABELLED_ROWS`` other documents are used; a third of the toxic and all clean ones
+    are kept aside to set the limit. Without them the classifier's own limit holds. Without a toxic row, or a word that tells toxic texts, every text scores 0.
     """
-    marked = labels.where(F.col(toxic).isNotNull()).groupBy(key).agg(F.max(toxic).alias("_toxic"))
-    total, positive = marked.agg(F.count("*"), F.sum(F.col("_toxic").cast("bigint"))).first()
-    if not positive:
-        return ToxicityModel(np.zeros(1 << BITS, np.float32), -30.0)
-    prior = min(positive / total, 0.99)
+    bound_batches(docs.sparkSession)
+    marked = labels.where(F.col(toxic).isNotNull()).groupBy(key).agg(F.max(toxic).cast("int").alias("_toxic"))
+    aside = F.pmod(F.xxhash64(F.lit("aside"), key), F.lit(3)) == 0
+    kind = F.when(F.col("_toxic") == 0, ASIDE_CLEAN).when(aside, ASIDE_TOXIC).otherwise(TOXIC)
+    confirmed = sample_by_class(marked, key, F.col("_toxic"), max(TOXIC_ROWS, CLEAN_ROWS)).select(key, kind.alias("_class"))
     plain = docs.select(key, text)
-    confirmed = sample_by_class(marked.where("_toxic = 1"), key, F.lit(1), TOXIC_ROWS)
-    picked = (plain.join(F.broadcast(confirmed.select(key, "_class")), key)
-              .unionByName(sample_by_class(plain, key, F.lit(0), UNLABELLED_ROWS)))
-    sizes = {1: min(positive, TOXIC_ROWS), 0: UNLABELLED_ROWS}
-    often, seldom = F.col("toxic") / sizes[1], F.col("rest") / sizes[0]
-    others = F.greatest(seldom - prior * often, F.lit(0.3 / sizes[0]))
-    cells = np.array(sorted(row[0] for row in _cell_counts(picked, text).where("toxic > 1")
-                            .orderBy(F.desc(often * F.log(often / others)), "cell").limit(FEATURES).collect()), np.int64)
+    picked = (plain.join(F.broadcast(confirmed), key)
+              .unionByName(sample_by_class(plain, key, F.lit(UNLABELLED), UNLABELLED_ROWS)))
+    sizes = {row["_class"]: row["count"] for row in picked.groupBy("_class").count().collect()}
+    cells = _telling_words(picked, sizes, text) if TOXIC in sizes else np.zeros(0, np.int64)
+    weights = np.zeros(1 << BITS, np.float32)
+    if not len(cells):
+        return ToxicityModel(weights, -30.0)
     place = np.full(1 << BITS, -1)
     place[cells] = np.arange(len(cells))
 
     def start():
         def compute(part: pa.Array) -> list:
-            packed = []
-            for value in part.to_pylist():
-                held, found = np.zeros(len(cells), bool), place[ngrams(value)]
-                held[found[found >= 0]] = True
-                packed.append(np.packbits(held).tobytes())
-            return [packed]
+            held, (owner, cell) = np.zeros((len(part), len(cells)), bool), held_words(part)
+            known = place[cell] >= 0
+            held[owner[known], place[cell[known]]] = True
+            return [[row.tobytes() for row in np.packbits(held, axis=1)]]
         return compute
 
     held = add_text_columns(picked.select(F.col(key).alias("_key"), "_class", F.col(text).alias("_text")), "_text",
                             T.StructType([T.StructField("_held", T.BinaryType())]), start)
-    rows = sorted(held.select("_class", "_key", "_held").collect())
-    table = np.array([np.unpackbits(np.frombuffer(row[2], np.uint8), count=len(cells)) for row in rows], bool)
+    rows = sorted(held.select("_class", "_key", "_held").collect(), key=lambda row: (row[0], str(row[1]), row[2]))
+    table = np.array([np.unpackbits(np.frombuffer(row[2], np.uint8), count=len(cells)) for row in rows], np.float32)
     kinds = np.array([row[0] for row in rows])
-    weights = np.zeros(1 << BITS, np.float32)
-    if not len(cells) or not (kinds == 1).any() or not (kinds == 0).any():
-        return ToxicityModel(weights, -30.0)
-    weights[cells], intercept = fit(table[kinds == 1], table[kinds == 0], prior)
+    groups = [table[kinds == kind] for kind in (TOXIC, ASIDE_TOXIC, ASIDE_CLEAN, UNLABELLED)]
+    share = FIRST_SHARE
+    for _ in range(2):  # the second time with the share that the first one finds
+        weights[cells], intercept = fit(groups[0], groups[3], share)
+        if len(groups[1]) and len(groups[2]):
+            limit, share = best_limit(*[each @ weights[cells] for each in groups[1:]])
+            intercept = -limit
     return ToxicityModel(weights, intercept)
 
 
@@ -150,8 +167,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     """
     def start():
         def compute(part: pa.Array) -> list:
-            scores = [model.score(t) for t in part.to_pylist()]
-            return [scores, [int(s >= 0.5) for s in scores]]
+            scores = model.scores(part)
+            return [pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))]
         return compute
 
     return add_text_columns(docs, text, T.StructType([T.StructField("score", T.DoubleType()),

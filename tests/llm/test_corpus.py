@@ -20,7 +20,7 @@ from agora.llm.pieces import encode_texts
 from agora.llm.sharding import assign_shards
 from agora.llm.token_counts import PieceCounter, count_tokens, read_vocabulary
 from agora.llm.token_groups import similar_text_groups
-from agora.llm.toxicity import fit, score_toxicity, train_toxicity_model
+from agora.llm.toxicity import best_limit, fit, score_toxicity, train_toxicity_model
 from agora.llm.url_filter import judge_urls
 from agora.llm.web_archive import read_archives, write_archives
 from agora.session import new_work_path
@@ -221,6 +221,29 @@ def test_unlabelled_toxic_texts_are_still_found():
     assert (toxic[250:] @ weights + intercept > 0).mean() > 0.9 and (clean @ weights + intercept > 0).mean() < 0.05
 
 
+@pytest.mark.parametrize("labelled_toxic, labelled_clean", [(150, 150), (60, 600)])
+def test_clean_texts_stay_where_labels_hold_more_toxic_texts_than_the_corpus(spark, labelled_toxic, labelled_clean):
+    rng = random.Random(11)
+    insults = [f"insult{i}" for i in range(10)]  # made-up words stand for abuse
+    def text(toxic):
+        words = [f"w{int(rng.paretovariate(0.7))}" for _ in range(rng.randint(20, 200))]
+        return " ".join(rng.sample(words + rng.sample(insults, 3) * toxic, len(words) + 3 * toxic))
+    rows = [(i, text(i % 100 == 0)) for i in range(5000)]
+    extra = [(10_000 + i, text(i < labelled_toxic)) for i in range(labelled_toxic + labelled_clean)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    labels = spark.createDataFrame([(key, int(key < 10_000 + labelled_toxic)) for key, _ in extra], "doc_id int, toxic int")
+    model = train_toxicity_model(docs.union(spark.createDataFrame(extra, docs.schema)), labels)
+    found = {row.doc_id for row in score_toxicity(docs, model).where("predicted = 1").collect()}
+    toxic = set(range(0, 5000, 100))
+    assert len(found & toxic) >= 45 and len(found - toxic) <= 50, (len(found & toxic), len(found - toxic))
+
+
+def test_the_limit_follows_the_share_of_toxic_texts():
+    toxic, clean = np.r_[np.full(90, 2.0), np.zeros(10)], np.r_[np.zeros(95), np.full(5, 1.0)]
+    few = best_limit(toxic, clean, np.r_[np.zeros(9400), np.full(500, 1.0), np.full(100, 2.0)])
+    assert few[0] == 1.5 and 0.005 < few[1] < 0.02
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
