@@ -4,16 +4,18 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer, models
 
 import corpus_pipeline
 from agora.llm import queries
-from agora.llm.decontamination import find_leaks
+from agora.llm.decontamination import ItemIndex, find_leaks
 from agora.llm.language import identify_language, train_language_model
 from agora.llm.neighbours import CentroidGraph, fit_centroids, lists_holding, nearest_neighbours
 from agora.llm.pieces import encode_texts
@@ -202,6 +204,47 @@ def test_edited_benchmark_items_are_found_even_if_items_share_a_passage(spark):
     assert len(expected) > 100 and expected <= {(row.doc_id, leak["item"]) for row in found.collect() for leak in row.leaks}
 
 
+def test_leaks_are_those_of_a_plain_search(spark):
+    rng = random.Random(9)
+    passage = rng.choices("abcdefghij", k=12)
+    items = [rng.choices("abcdefghijklmnop", k=rng.randint(3, 30)) + passage * (i % 3 == 0) for i in range(25)]
+    texts = []
+    for item in items * 3:
+        edited = [*item]
+        for _ in range(rng.randint(0, 3)):
+            edited[rng.randrange(len(edited))] = rng.choice("abcdefghijklmnopz")
+        texts.append(rng.choices("abcdefghijklmnop", k=rng.randint(0, 20)) + edited + rng.choices("abcdefghijklmnop", k=rng.randint(0, 20)))
+    cut = lambda words, width: {tuple(words[i:i + width]) for i in range(len(words) - width + 1)}
+    own = [cut(item, min(5, len(item))) for item in items]
+    held = defaultdict(int)
+    for each in own:
+        for shingle in each:
+            held[shingle] += 1
+    weight = lambda shingles: sum(1 / max(held.get(shingle, 1), 1) for shingle in shingles)
+    expected = {}
+    for doc, text in enumerate(texts):
+        for place, item in enumerate(items):
+            size, width = min(len(item), len(text)), min(5, len(item))
+            best = max((weight(own[place] & other) / weight(own[place] | other)
+                        for other in (cut(text[i:i + size], width) for i in range(len(text) - size + 1)) if other), default=0)
+            if best >= 0.8:
+                expected[doc, place] = round(best, 9)
+    found = find_leaks(spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id int, text string"),
+                       spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id int, text string"))
+    assert {(row.doc_id, leak["item"]): round(leak["similarity"], 9) for row in found.collect() for leak in row.leaks} == expected
+
+
+def test_a_very_long_item_takes_little_memory():
+    rng = random.Random(1)
+    item = " ".join(str(rng.randrange(10**6)) for _ in range(20_000))
+    index = ItemIndex([(1, item), (2, "five plain words stand here")])
+    tracemalloc.start()
+    found = index.find(pa.array([f"before {item[:-30]} after", "nothing"]))
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
+    assert [[leak["item"] for leak in each] for each in found] == [[1], []]
+
+
 @pytest.mark.parametrize("name, least", [("document_languages", 0.95), ("document_toxicity", 0.95)])
 def test_held_out_accuracy(spark, name, least):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
