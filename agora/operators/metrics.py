@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from agora.functions.expressions import (
     calendar_date, day_key, guarded_pct, round_tenth_exact, round_tenth_scaled)
 from agora.operators.relations import (
-    align_to_days, chains_by_day, content_of_type, day_range, day_spine, message_chains, once,
+    align_to_days, chains_by_day, content_before_day, content_of_type, content_on_day, day_range, day_spine, message_chains, once,
     order_by_day, registered_users, user_flags)
 from agora.schema import CREATE_TOPIC, MESSAGE, TOPIC, Tables
 
@@ -66,6 +66,16 @@ def topics_before_day(content: DataFrame) -> DataFrame:
     return counts.select("day", _prior(counts, "new_topics", "day").alias("prior_topics"))
 
 
+def topic_growth_on(content: DataFrame, day: int) -> DataFrame:
+    """One row for one day of the month: its ``new_topics``, the ``prior_topics`` of earlier days, and their ratio ``new_topics_pct``."""
+    stored = once(content.select("content_id", "type", "created_at"), "content_id")
+    counted = (content_on_day(stored, TOPIC, day).select(F.lit(True).alias("new"))
+               .unionByName(content_before_day(stored, TOPIC, day).select(F.lit(False).alias("new")))
+               .agg(F.count_if("new").alias("new_topics"), F.count_if(~F.col("new")).alias("prior_topics")))
+    return counted.select(F.lit(day).cast("bigint").alias("day"), "new_topics", "prior_topics",
+                                  round_tenth_scaled(guarded_pct(F.col("new_topics"), F.col("prior_topics"))).alias("new_topics_pct"))
+
+
 def anonymous_messages_pct(tables: Tables, min_day: int = 1, max_day: int = 31) -> DataFrame:
     """Per day: anonymous message authorship chains over all chains, in percent."""
     chains = align_to_days(chains_by_day(tables), min_day, max_day)

@@ -45,22 +45,12 @@ def check_not_null(tables: Tables) -> DataFrame:
     return _union(parts).where(F.col("n") > 0)
 
 
-def _values(tables: Tables, pairs) -> DataFrame:
-    """Unpivot ``(table, column)`` pairs into one (table_name, column_name, key) frame."""
-    frames = tables.by_name()
-    parts = []
-    for table, columns in _grouped(list(pairs)).items():
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("key"))
-                          for c in columns])
-        parts.append(frames[table].select(F.lit(table).alias("table_name"), F.inline(cells)))
-    return _union(parts)
-
-
 def check_unique(tables: Tables) -> DataFrame:
-    """Non-null values held by two or more stored rows of a unique column."""
-    values = _values(tables, UNIQUE).where(F.col("key").isNotNull())
-    return (values.groupBy("table_name", "column_name", "key").agg(F.count("*").alias("n"))
-            .where(F.col("n") > 1).select("table_name", "column_name", F.lit("unique").alias("rule"), "key", "n"))
+    """Non-null values held by two or more stored rows of a unique column. Values are grouped in their own type; only repeated ones become text."""
+    frames = tables.by_name()
+    return _union([frames[table].where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n")).where(F.col("n") > 1)
+                   .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit("unique").alias("rule"),
+                           F.col(column).cast("string").alias("key"), "n") for table, column in UNIQUE])
 
 
 def check_foreign_keys(tables: Tables) -> DataFrame:

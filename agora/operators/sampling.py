@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from agora.functions.expressions import day_start, seeded_hash
 from agora.operators.ids import assign_ids, max_id, running_count
 from agora.operators.ingest import flatten_catalogue
-from agora.operators.relations import once
+from agora.operators.relations import anonymous_users, combine_users, key_pool, once
 from agora.operators.skew import hot_keys, join_hot_split
 from agora.schema import CREATE_TOPIC, MESSAGE, TOPIC, WRITE_MESSAGE, Tables
 from agora.session import work_dir
@@ -53,6 +53,13 @@ def date_range(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
                                  .alias("date"))
 
 
+def date_shards(spark: SparkSession, start: dt.date, end: dt.date, shards: int) -> DataFrame:
+    """Every date with every shard number from 0, spread over the session's partitions from the start."""
+    slot = F.col("id")
+    return spark.range((end - start).days * shards + shards).select(
+        F.date_add(F.lit(start), F.floor(slot / shards).cast("int")).alias("date"), (slot % shards).alias("shard"))
+
+
 def expand_rows(df: DataFrame, keys: list[str], seed: int, lo: int = 5, hi: int = 10,
                 purpose: str = "expand") -> DataFrame:
     """Repeat each row k times, k uniform in ``lo..hi`` drawn from (seed, keys); add ``copy`` = 1..k."""
@@ -75,7 +82,7 @@ def sample_keys(events: DataFrame, users: DataFrame, seed: int) -> DataFrame:
     count of users gives both each user's rank in the pool and each event's pool size. The draw
     ``1 + hash(seed, event_seq) mod size`` then meets the pool on rank, an equi-join.
     """
-    pool = once(users.select("user_id", "created_at"), "user_id").where(F.col("created_at").isNotNull())
+    pool = once(key_pool(users, "user_id"), "user_id").where(F.col("created_at").isNotNull())
     timeline = (pool.select(F.col("created_at").alias("t"), F.lit(0).alias("prio"), F.col("user_id").alias("id"))
                 .unionByName(once(events.select("event_seq", "created_at"), "event_seq")
                              .select(F.col("created_at").alias("t"), F.lit(1).alias("prio"),
@@ -104,9 +111,8 @@ def top_up_failures(logs: DataFrame, users: DataFrame, start: dt.date, end: dt.d
     refused = (once(logs, "log_id").where((F.col("action_id") == CREATE_TOPIC) & (F.col("is_success") == F.lit(False))
                                           & F.col("created_at").isNotNull())
                .groupBy(F.to_date("created_at").alias("date")).agg(F.count("*").alias("f")))
-    anon = (once(users.select("user_id", "username", "created_at"), "user_id")
-            .where(F.col("username").isNull() & F.col("created_at").isNotNull()))
-    ranked = assign_ids(anon.select("user_id", "created_at"), "rank", ["created_at", "user_id"])
+    anon = once(key_pool(anonymous_users(users), "user_id"), "user_id").where(F.col("created_at").isNotNull())
+    ranked = assign_ids(anon, "rank", ["created_at", "user_id"])
     per_date = ranked.groupBy(F.to_date("created_at").alias("date")).agg(F.max("rank").alias("top"))
     sizes = (dates.select("date", F.lit(0).cast("bigint").alias("top")).unionByName(per_date)
              .withColumn("size", F.max("top").over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)))
@@ -139,7 +145,7 @@ def synthetic_forum_tables(catalogue: DataFrame, start: dt.date, end: dt.date, s
     spark = catalogue.sparkSession
     actions = flatten_catalogue(catalogue)
     day_no = F.datediff("date", F.lit("1970-01-01").cast("date")).cast("bigint")
-    days = date_range(spark, start, end).select("date", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    days = date_shards(spark, start, end, shards)
     midnight = day_start(F.year("date"), F.month("date"), F.dayofmonth("date"))
 
     # Row keys leave room for every copy number and action id.
@@ -154,11 +160,11 @@ def synthetic_forum_tables(catalogue: DataFrame, start: dt.date, end: dt.date, s
     people = _stage(assign_ids(people, "user_id", "ukey"))
     name = F.concat(_word(seed, "name", "ukey"), F.lit("_"), F.col("ukey").cast("string"))
     registered = F.col("kind") == 0
-    users = _stage(people.select(
-        "user_id", F.when(registered, name).alias("username"),
-        F.when(registered, F.sha2(F.concat(F.lit(f"{seed}:"), name), 256)).alias("password_hash"),
-        F.when(registered, F.concat(F.lower(name), F.lit("@example.com"))).alias("email"),
-        midnight.alias("created_at"), "date"))
+    users = _stage(combine_users(
+        people.where(registered).select(
+            "user_id", name.alias("username"), F.sha2(F.concat(F.lit(f"{seed}:"), name), 256).alias("password_hash"),
+            F.concat(F.lower(name), F.lit("@example.com")).alias("email"), midnight.alias("created_at"), "date"),
+        people.where(~registered).select("user_id", midnight.alias("created_at"), "date")))
     pool = (users.groupBy("date").agg(F.max("user_id").alias("top"))
             .select("date", F.max("top").over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
                     .alias("pool")))

@@ -246,10 +246,6 @@ def signup_clashes(spark: SparkSession, root: str) -> DataFrame:
     return ingest.signup_clashes(read_table(spark, root, "signup_batch"), read_table(spark, root, "forum_users"))
 
 
-def load_action_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.flatten_catalogue(read_table(spark, root, "action_catalogue"))
-
-
 def message_root_topics(spark: SparkSession, root: str) -> DataFrame:
     return graph.message_root_topics(_tables(spark, root))
 

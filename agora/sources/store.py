@@ -34,6 +34,13 @@ def read_store(spark: SparkSession, root: str) -> Tables:
     return Tables.from_names({name: read_table(spark, root, name) for name in STORE_TABLES})
 
 
+def read_extended(spark: SparkSession, root: str, additions: str) -> Tables:
+    """The store at ``root`` with the rows that jobs have added in another folder; tables without additions are as stored."""
+    frames = read_store(spark, root).by_name()
+    return Tables.from_names({name: rows.unionByName(read_table(spark, additions, name)) if path_exists(spark, table_path(additions, name)) else rows
+                              for name, rows in frames.items()})
+
+
 def apply_defaults(df: DataFrame, table: str, now: dt.datetime | None = None) -> DataFrame:
     """Add the columns of ``table`` that ``df`` omits, with the schema's defaults, in table order.
 

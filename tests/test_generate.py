@@ -52,6 +52,13 @@ def test_generated_month_is_valid_and_repeatable(spark):
     assert one.logs.where(F.hour("created_at") + F.minute("created_at") + F.second("created_at") > 0).count() == 0
 
 
+def test_generation_starts_in_many_partitions(spark):
+    days = sampling.date_shards(spark, dt.date(2025, 1, 1), dt.date(2025, 1, 31), 100)
+    sizes = [len(part) for part in days.rdd.glom().collect()]
+    assert len(sizes) >= 4 and max(sizes) - min(sizes) <= 1
+    assert days.distinct().count() == 3100 and days.agg(F.max("date")).first()[0] == dt.date(2025, 1, 31)
+
+
 def test_generate_and_report_laws(spark):
     store = new_work_path(spark, "gen")
     report = jobs.generate_month(spark, read_table(spark, SMALL, "action_catalogue"), store,

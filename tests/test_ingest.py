@@ -2,6 +2,7 @@ import pytest
 
 from agora.operators import ingest
 from agora.plans import jobs, queries
+from agora.sources.store import read_table
 from conftest import ODD, SMALL, assert_same_rows, duck_rows
 
 CASES = [
@@ -13,7 +14,7 @@ CASES = [
     ("ingest_messages", queries.ingest_messages, ingest.INGEST_MESSAGES_SQL),
     ("link_content_logs", queries.link_content_logs, ingest.LINK_CONTENT_LOGS_SQL),
     ("signup_clashes", queries.signup_clashes, ingest.SIGNUP_CLASHES_SQL),
-    ("load_action_catalogue", queries.load_action_catalogue, ingest.LOAD_ACTION_CATALOGUE_SQL),
+    ("load_action_catalogue", lambda spark, root: ingest.flatten_catalogue(read_table(spark, root, "action_catalogue")), ingest.LOAD_ACTION_CATALOGUE_SQL),
     ("merge_action_catalogue", jobs.merge_action_catalogue, ingest.MERGE_ACTION_CATALOGUE_SQL),
     ("ingest_events", jobs.ingest_events, ingest.INGEST_EVENTS_SQL),
 ]

@@ -3,10 +3,10 @@
 import datetime as dt
 import json
 
-from agora.operators import activity, ingest, metrics
+from agora.operators import activity, metrics
+from agora.plans import jobs
 from agora.schema import LOGIN, LOGOUT, MESSAGE, STORE_TABLES, TOPIC, WRITE_MESSAGE, Tables
 from agora.session import new_work_path
-from agora.sources.relational import read_catalogue_json
 from agora.streaming.feed import late_events
 
 # day: accounts, messages, anonymous messages, topics, anonymous share, topic growth
@@ -83,6 +83,11 @@ def test_months_fold_and_ties_round_as_stated(spark):
     assert rows[7].new_messages == 2
 
 
+def test_growth_on_one_day(spark):
+    store = _store(spark, [(dt.datetime(2025, 1, d), 0, 1, 0, topics) for d, topics in ((1, 3), (2, 3), (10, 4), (11, 9))])
+    assert [tuple(metrics.topic_growth_on(store.content, day).first()) for day in (1, 10, 12)] == [(1, 3, 0, 300.0), (10, 4, 6, 66.7), (12, 0, 19, 0.0)]
+
+
 def test_durations_do_not_depend_on_the_time_zone(spark):
     night = dt.datetime(2025, 3, 9)  # clocks change at 02:00 in New York
     logs = spark.createDataFrame([(1, 7, LOGIN, True, night + dt.timedelta(hours=1)),
@@ -106,5 +111,5 @@ def test_catalogue_file_is_read_whole(spark):
     text = json.dumps({"actions": [{"name": name} for name in names]}, ensure_ascii=False, indent=2)
     with open(path.removeprefix("file:"), "w", encoding="utf-8") as file:
         file.write(text)
-    rows = ingest.flatten_catalogue(read_catalogue_json(spark, path)).collect()
+    rows = jobs.load_action_catalogue(spark, path).collect()
     assert [tuple(r) for r in rows] == list(enumerate(names, 1))
