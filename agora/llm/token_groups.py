@@ -29,6 +29,7 @@ GROUP = 16       # nodes sharing a token union
 SPARE = 10       # one part more for each so many
 FILTER_BITS = 26 # of the filter for the texts to compare, 8 MB; where it fills up, more texts are read twice
 TOKENS = 4096    # matrix columns held at a time
+SEEN = 1 << 20   # digests of texts that a task remembers, to pass over copies
 SHARED = 2       # signatures that two linked nodes have in common, at least
 SMALL = 128      # shingles up to which sets have signatures of their parts
 LEVELS = 16      # ways to order the shingles of a larger set
@@ -257,10 +258,17 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80, key:
                                                  names=["_key", "node", "n_shingles"])
 
     def signatures(batches):
+        seen: set[int] = set()  # copies of a text that this task has met say nothing new
         for batch in batches:
             for _, part in slices(batch.column(0)):
                 owner, hashes = shingles_of(part, words)
                 _, node = _digests(owner, hashes, len(part))
+                new = np.zeros(len(part), bool)
+                new[np.unique(node, return_index=True)[1]] = True
+                new &= np.array([each not in seen for each in node.tolist()], bool)
+                seen = seen if len(seen) < SEEN else set()
+                seen.update(node.tolist())
+                owner, hashes = owner[new[owner]], hashes[new[owner]]
                 of, signature = (np.concatenate(both) for both in zip(
                     part_signatures(owner, hashes, len(part), percent), order_signatures(owner, hashes, len(part), percent)))
                 yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(node[of])],
