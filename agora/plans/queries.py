@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.operators import (
-    activity, approx, behaviour, content, graph, ingest, metrics, quality, recommend, relations, sampling, sessions)
+    activity, approx, behaviour, content, digest, graph, ingest, metrics, quality, recommend, relations, returning, sampling, sessions)
 from agora.session import work_dir
 from agora.sources.store import read_store, read_table
 
@@ -291,6 +291,15 @@ def recommend_topics(spark: SparkSession, root: str) -> DataFrame:
     return recommend.recommend_topics(_tables(spark, root))
 
 
+def unread_digest(spark: SparkSession, root: str) -> DataFrame:
+    return digest.unread_digest(read_store(spark, root))
+
+
+def predict_returning_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each account registered before 25 January is to come back within the week after."""
+    return returning.predict_returning(read_table(spark, root, "forum_users"), read_table(spark, root, "activity_logs"), dt.datetime(2025, 1, 25))
+
+
 MONTH = (dt.date(2025, 1, 1), dt.date(2025, 1, 31))
 SEED = 42
 
