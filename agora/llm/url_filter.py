@@ -1,9 +1,10 @@
 """Allowing and blocking URLs by the words in them.
 
 Names run together in host names are split into words by the most probable path through a unigram model (Viterbi),
-whose counts come from the URLs themselves. Multinomial naive Bayes then weighs the words of host and path. It is
-trained on all URLs, where those with a seed word count as blocked, so it also learns the words that keep them company.
-The counts of all words stay in Spark tables, which are joined to the distinct names and URLs.
+whose counts come from the URLs themselves. Multinomial naive Bayes then weighs the words of host and path. No URL has a
+label, so a few words that hardly ever stand in a wanted URL come with prior evidence, and the URLs that hold one serve as
+examples of unwanted ones. A word counts once for each site, so neither a large site nor a single unwanted one decides what its other
+words mean. The counts of all words stay in Spark tables, which are joined to the distinct names and URLs.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from agora.llm.columns import bound_batches, without
 from agora.llm.components import stored
 
-# Words that mark a URL as unwanted for training: gambling, pharmacy spam, adult and advertising sites.
-SEED_WORDS = ("ads", "adult", "bet", "bets", "bingo", "casino", "farm", "jackpot", "loans", "pills", "poker", "porn", "sex",
-              "slots", "spam", "track", "tracker", "viagra", "xxx")
+# Words of gambling, pharmacy spam, adult and advertising sites that have no common use elsewhere.
+SEED_WORDS = ("ads", "bets", "bingo", "casino", "jackpot", "pills", "poker", "porn", "spam", "viagra", "xxx")
+SEED_SITES = 50   # unwanted sites that a seed word counts as seen on beforehand
+DOUBT = 5         # sites of average kind that every word counts as seen on beforehand; a word of fewer unwanted sites blocks nothing alone
 LONGEST_WORD = 24
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -102,22 +104,21 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", seeds:
     worded = stored(named.join(stored(split_names(names)), "name").groupBy("host", "path", "seen")
                     .agg(F.flatten(F.collect_list("words")).alias("words")).withColumn("blocked", blocked))
 
-    urls = sites.agg(F.sum("seen")).first()[0] or 0
-    unwanted = worded.where("blocked").agg(F.sum("seen")).first()[0] or 0
-    prior = math.log((unwanted + 1) / (urls - unwanted + 1))
-    spelled = worded.select("host", "path", "seen", "blocked", F.explode("words").alias("word"))
-    counts = stored(spelled.groupBy("word").agg(F.sum(F.when(F.col("blocked"), F.col("seen")).otherwise(0)).alias("block"),
-                                                F.sum(F.when(F.col("blocked"), 0).otherwise(F.col("seen"))).alias("allow")))
+    spelled = worded.select("host", "path", "blocked", F.explode("words").alias("word"))
+    counts = stored(spelled.groupBy("word", "host", "blocked").agg(F.lit(1).alias("site")).groupBy("word")
+                    .agg(F.count_if("blocked").alias("block"), F.count_if(~F.col("blocked")).alias("allow")))
     block, allow = (total or 0 for total in counts.agg(F.sum("block"), F.sum("allow")).first())
-    # One more sighting, shared out as all words are, leaves a word without any sighting at weight 0.
-    extra = 1 / max(block + allow, 1)
-    weights = counts.select("word", (F.log(F.col("block") / max(block, 1) + extra) - F.log(F.col("allow") / max(allow, 1) + extra)).alias("weight"))
-    judged = stored(sites.join(spelled.join(weights, "word").groupBy("host", "path").agg(F.sum("weight").alias("weight")), ["host", "path"], "left")
-                    .select(F.col("host").alias("_host"), F.col("path").alias("_path"),
-                            F.when(F.coalesce("weight", F.lit(0.0)) + prior > 0, "block").otherwise("allow").alias("_verdict")))
+    unwanted, wanted = worded.select("host", "blocked").distinct().agg(F.count_if("blocked"), F.count_if(~F.col("blocked"))).first()
+    prior = math.log((unwanted + 1) / (wanted + 1))
+    share = (block + 1) / (block + allow + 2)
+    known = F.when(F.col("word").isin(*seeds), SEED_SITES).otherwise(0)
+    # What a word counts as seen on beforehand is shared out as all words are, so a new word has weight 0.
+    weight = F.log((F.col("block") + known + DOUBT * share) / (F.col("allow") + DOUBT * (1 - share))) - math.log(share / (1 - share))
+    judged = stored(sites.join(spelled.join(counts.select("word", weight.alias("weight")), "word").groupBy("host", "path")
+                               .agg(F.sum("weight").alias("weight")), ["host", "path"], "left")
+                    .select("host", "path", F.when(F.coalesce("weight", F.lit(0.0)) + prior > 0, "block").otherwise("allow").alias("judged")))
 
     kept = without(pages, ["host", "path", "rule", "verdict"])
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
-    return (kept.withColumns({"host": host, "path": path})
-            .join(judged, (F.col("host") == F.col("_host")) & (F.col("path") == F.col("_path")))
-            .withColumn("rule", rule).withColumn("verdict", F.coalesce(verdict, "_verdict")).drop("_host", "_path", "_verdict"))
+    return (pages.select(F.struct(*kept.columns).alias("page"), host.alias("host"), path.alias("path")).join(judged, ["host", "path"])
+            .select("page.*", "host", "path", rule.alias("rule"), F.coalesce(verdict, "judged").alias("verdict")))
