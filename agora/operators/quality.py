@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.expressions import code_points
 from agora.operators.relations import once
-from agora.operators.skew import hot_keys, join_hot_split
+from agora.operators.skew import hot_keys, join_hot_split, spread
 from agora.schema import FOREIGN_KEYS, MAX_LENGTH, MESSAGE, NOT_NULL, PRIMARY_KEYS, TOPIC, UNIQUE, VARCHAR_LIMIT, Tables
 
 VIOLATION_COLUMNS = ["table_name", "column_name", "rule", "key", "n"]
@@ -45,27 +45,39 @@ def check_not_null(tables: Tables) -> DataFrame:
     return _union(parts).where(F.col("n") > 0)
 
 
-def check_unique(tables: Tables) -> DataFrame:
+def row_counts(tables: Tables) -> dict[str, int]:
+    """Stored rows of each table."""
+    return {name: rows.count() for name, rows in tables.by_name().items()}
+
+
+def check_unique(tables: Tables, rows: dict[str, int] | None = None) -> DataFrame:
     """Non-null values held by two or more stored rows of a unique column. Values are grouped in their own type; only repeated ones become text."""
-    frames = tables.by_name()
-    return _union([frames[table].where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    frames, rows = tables.by_name(), rows or row_counts(tables)
+    return _union([spread(frames[table].select(column).where(F.col(column).isNotNull()), column, rows[table]).groupBy(column).agg(F.count("*").alias("n")).where(F.col("n") > 1)
                    .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit("unique").alias("rule"),
                            F.col(column).cast("string").alias("key"), "n") for table, column in UNIQUE])
 
 
-def check_foreign_keys(tables: Tables) -> DataFrame:
-    """Child values naming no parent row, with the number of child rows holding each.
+def value_counts(child: DataFrame, table: str, column: str, rows: int) -> DataFrame:
+    """``value`` and ``n``: how many rows hold each non-null value of a column, dealt out by value.
 
-    Children are counted per value before the anti join, so a value held by a third of the
-    rows (a shared account) is one row by the time it meets the parent keys.
+    Columns that should be unique are dealt out as they are; others are counted where they are read, so a value held by a
+    third of the rows (a shared account) is a few rows by the time it moves.
     """
-    frames = tables.by_name()
+    values = child.where(F.col(column).isNotNull()).select(F.col(column).alias("value"))
+    if (table, column) in UNIQUE:
+        return spread(values, "value", rows).groupBy("value").agg(F.count("*").alias("n"))
+    return spread(values.groupBy("value").agg(F.count("*").alias("n")), "value", rows)
+
+
+def check_foreign_keys(tables: Tables, rows: dict[str, int] | None = None) -> DataFrame:
+    """Child values naming no parent row, with the number of child rows holding each."""
+    frames, rows = tables.by_name(), rows or row_counts(tables)
     parts = []
     for child, ccol, parent, pcol in FOREIGN_KEYS:
-        counts = (frames[child].where(F.col(ccol).isNotNull()).groupBy(F.col(ccol).alias("value"))
-                  .agg(F.count("*").alias("n")))
-        parents = frames[parent].select(F.col(pcol).alias("value")).where(F.col("value").isNotNull()).distinct()
-        orphans = counts.join(parents, "value", "left_anti")
+        both = max(rows[child], rows[parent])
+        parents = spread(frames[parent].select(F.col(pcol).alias("value")).where(F.col("value").isNotNull()), "value", both)
+        orphans = value_counts(frames[child], child, ccol, both).join(parents, "value", "left_anti")
         parts.append(orphans.select(F.lit(child).alias("table_name"), F.lit(ccol).alias("column_name"),
                                     F.lit("foreign_key").alias("rule"), F.col("value").cast("string").alias("key"),
                                     F.col("n").cast("bigint")))
@@ -87,7 +99,8 @@ def check_max_length(tables: Tables) -> DataFrame:
 
 def integrity_report(tables: Tables) -> DataFrame:
     """Every violation of every schema rule; no rows means the store is valid."""
-    return _union([check_not_null(tables), check_unique(tables), check_foreign_keys(tables),
+    rows = row_counts(tables)
+    return _union([check_not_null(tables), check_unique(tables, rows), check_foreign_keys(tables, rows),
                    check_max_length(tables)])
 
 
@@ -98,18 +111,23 @@ def check_new_rows(stored: Tables, new: Tables) -> DataFrame:
     violation elsewhere in the store is not reported again.
     """
     old, fresh = stored.by_name(), new.by_name()
+    stored_rows, new_rows = row_counts(stored), row_counts(new)
     parts = [check_not_null(new), check_max_length(new)]
     for table, column in UNIQUE:
-        values = fresh[table].select(column).where(F.col(column).isNotNull())
-        clash = old[table].select(column).join(values.distinct(), column, "left_semi").unionByName(values)
-        parts.append(clash.groupBy(F.col(column).cast("string").alias("key")).agg(F.count("*").alias("n"))
+        if not new_rows[table]:
+            continue
+        rows = stored_rows[table] + new_rows[table]
+        values = spread(fresh[table].select(column).where(F.col(column).isNotNull()), column, rows)
+        known = spread(old[table].select(column), column, rows).join(values, column, "left_semi")
+        parts.append(spread(known.unionByName(values), column, rows).groupBy(column).agg(F.count("*").alias("n"))
                      .where(F.col("n") > 1).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                                                   F.lit("unique").alias("rule"), "key", "n"))
+                                                   F.lit("unique").alias("rule"), F.col(column).cast("string").alias("key"), "n"))
     for child, ccol, parent, pcol in FOREIGN_KEYS:
-        values = fresh[child].where(F.col(ccol).isNotNull()).groupBy(F.col(ccol).alias("value")).agg(
-            F.count("*").alias("n"))
+        if not new_rows[child]:
+            continue
+        rows = max(new_rows[child], stored_rows[parent] + new_rows[parent])
         parents = old[parent].select(F.col(pcol).alias("value")).unionByName(fresh[parent].select(F.col(pcol).alias("value")))
-        parts.append(values.join(parents.join(values.select("value"), "value", "left_semi").distinct(), "value", "left_anti")
+        parts.append(value_counts(fresh[child], child, ccol, rows).join(spread(parents, "value", rows), "value", "left_anti")
                      .select(F.lit(child).alias("table_name"), F.lit(ccol).alias("column_name"),
                              F.lit("foreign_key").alias("rule"), F.col("value").cast("string").alias("key"),
                              F.col("n").cast("bigint")))
