@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from agora.operators import quality, skew
 from agora.operators.ids import assign_ids, running_count, running_counts, running_max_before
 from agora.operators.ordered import time_bucket, with_neighbours
-from agora.operators.skew import hot_keys, join_hot_split
+from agora.operators.skew import hot_keys, join_hot_split, spread
+from agora.schema import STORE_TABLES, Tables
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +85,22 @@ def test_two_running_counts_from_one_bucketing_match_global_windows(skewed):
     brute = skewed.select("id", F.count("*").over(upto).alias("rank"),
                           F.sum(F.coalesce(hot, F.lit(False)).cast("bigint")).over(upto).alias("hot_rank"))
     assert _rows(got, ["id", "rank", "hot_rank"]) == _rows(brute, ["id", "rank", "hot_rank"])
+
+
+def test_tasks_hold_a_bounded_number_of_rows_by_key(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 1000)
+    dealt = spread(spark.range(40_000), "id").distinct()
+    per_task = dealt.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) == 40 and max(r["count"] for r in per_task) < 2000
+
+
+def test_schema_checks_spread_their_keys(spark, monkeypatch):
+    """Small tables are merged into few tasks only as long as these stay small."""
+    monkeypatch.setattr(skew, "TASK_ROWS", 1000)
+    frames = {name: spark.createDataFrame([], schema) for name, schema in STORE_TABLES.items()}
+    links = spark.range(40_000).select("id", F.col("id").alias("log_id"), (F.col("id") % 39_999).alias("content_id"))
+    tables = Tables.from_names(frames | {"content_links": links})
+    for check in (quality.check_unique, quality.check_foreign_keys):
+        assert check(tables).rdd.getNumPartitions() >= 40
+    missing = quality.check_foreign_keys(tables).where("column_name = 'content_id'")
+    assert sorted(r.n for r in missing.collect())[-2:] == [1, 2] and missing.count() == 39_999
