@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.expressions import code_points
+from agora.operators.quality import value_counts
 from agora.operators.relations import once
-from agora.operators.skew import hot_keys, join_hot_split
+from agora.operators.skew import hot_keys, join_hot_split, spread
 from agora.schema import FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, PRIMARY_KEYS, UNIQUE, VARCHAR_LIMIT, Tables
 from agora.session import work_dir
 
@@ -70,17 +71,19 @@ def judged_rows(name: str, rows: DataFrame, parents: dict[str, DataFrame]) -> Da
     key = PRIMARY_KEYS[name]
     missing = _any([F.col(column).isNull() for table, column in NOT_NULL if table == name])
     too_long = _any([F.coalesce(code_points(column) > VARCHAR_LIMIT, F.lit(False)) for table, column in MAX_LENGTH if table == name])
-    judged = once(rows, key).withColumn("reason", F.when(missing, "not_null").when(too_long, "max_length"))
+    count = rows.count()
+    judged = spread(rows, key, count).distinct().withColumn("reason", F.when(missing, "not_null").when(too_long, "max_length"))
     for table, column, parent, parent_column in FOREIGN_KEYS:
         if table == name:
-            known = parents[parent].select(F.col(parent_column).alias(column)).distinct()
-            orphans = rows.select(column).where(F.col(column).isNotNull()).distinct().join(known, column, "left_anti")
+            both = max(count, parents[parent].count())
+            known = spread(parents[parent].select(F.col(parent_column).alias("value")), "value", both)
+            orphans = value_counts(rows, name, column, both).join(known, "value", "left_anti").select(F.col("value").alias(column))
             judged = (judged.join(orphans.withColumn("_orphan", F.lit("foreign_key")), column, "left")
                       .withColumn("reason", F.coalesce("reason", "_orphan")).drop("_orphan"))
     sound = judged
     for table, column in UNIQUE:
         if table == name and column != key:
-            repeated = (sound.where(F.col("reason").isNull() & F.col(column).isNotNull()).groupBy(column)
+            repeated = (spread(sound.where(F.col("reason").isNull() & F.col(column).isNotNull()).select(column, key), column, count).groupBy(column)
                         .agg(F.min(key).alias("_first"), F.count("*").alias("_rows")).where("_rows > 1").drop("_rows"))
             judged = (judged.join(repeated, column, "left")
                       .withColumn("reason", F.coalesce("reason", F.when(F.col(key) > F.col("_first"), "unique"))).drop("_first"))
