@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.expressions import wall_micros
 from agora.operators.relations import once, registered_users
+from agora.operators.skew import spread
 
 HABITS = ("idle_days", "active_days", "volume", "age_days")
 LONGEST_IDLE = 14   # days; accounts that were never active count as idle for so long
@@ -32,7 +33,7 @@ def habits_before(users: DataFrame, logs: DataFrame, moment: dt.datetime, horizo
     recent = F.col("created_at") >= F.lit(moment - dt.timedelta(days=7))
     past = F.col("created_at") < F.lit(moment)
     # One row for each account and date comes first, so that a busy account's actions are counted where they are read.
-    daily = (once(logs.where(F.col("created_at") < F.lit(moment + horizon)).select("log_id", "user_id", "created_at"), "log_id")
+    daily = (spread(logs.where(F.col("created_at") < F.lit(moment + horizon)).select("log_id", "user_id", "created_at"), "log_id").distinct()
              .groupBy("user_id", past.alias("past"), recent.alias("recent"), F.to_date("created_at").alias("date"))
              .agg(F.count("*").alias("actions"), F.max("created_at").alias("last_at")))
     lately = F.col("past") & F.col("recent")
@@ -58,7 +59,7 @@ def predict_returning(users: DataFrame, logs: DataFrame, cutoff: dt.datetime, ho
     """
     known = logs.where(F.col("created_at") < F.lit(cutoff))
     examples = (habits_before(users, known, cutoff - horizon, horizon).groupBy(*HABITS, "returned").agg(F.count("*").cast("double").alias("weight"))
-                .withColumn("label", F.col("returned").cast("double")).coalesce(1).sortWithinPartitions(*HABITS, "returned").persist())
+                .withColumn("label", F.col("returned").cast("double")).repartition(1).sortWithinPartitions(*HABITS, "returned").persist())
     vector = array_to_vector(F.array(*[F.col(name).cast("double") for name in HABITS])).alias("habits")
     now = habits_before(users, logs, cutoff, horizon)
     try:
