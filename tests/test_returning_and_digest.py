@@ -64,3 +64,12 @@ def test_scores_are_calibrated(spark):
     rows = queries.predict_returning_accounts(spark, SMALL).collect()
     share = sum(row.returned for row in rows) / len(rows)
     assert sum((row.score - row.returned) ** 2 for row in rows) / len(rows) <= 1.1 * share * (1 - share) + 0.02
+
+
+def test_examples_are_grouped_before_they_are_gathered(spark, monkeypatch):
+    """Otherwise a single task holds the grouping memory of all partitions."""
+    plans, fit = [], returning.LogisticRegression.fit
+    monkeypatch.setattr(returning.LogisticRegression, "fit",
+                        lambda self, examples: plans.append(examples._jdf.queryExecution().toString()) or fit(self, examples))
+    returning.predict_returning(*made_up_accounts(spark), CUTOFF)
+    assert len(plans) == 1 and "Coalesce 1" not in plans[0] and "InMemoryRelation" in plans[0]
