@@ -14,7 +14,7 @@ import sentencepiece
 from tokenizers import Tokenizer, models
 
 import corpus_pipeline
-from agora.llm import queries
+from agora.llm import language, queries
 from agora.llm.decontamination import ItemIndex, find_leaks
 from agora.llm.language import identify_language, train_language_model
 from agora.llm.neighbours import CentroidGraph, fit_centroids, lists_holding, nearest_neighbours
@@ -315,3 +315,15 @@ def test_pipeline_keeps_documents_that_hold_only_a_short_benchmark_item(spark, t
     spark.createDataFrame([(1, "Yes"), (2, long)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = spark.createDataFrame([(1, "yes it rains"), (2, f"asked {long} today")], "doc_id int, text string")
     assert [row.doc_id for row in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()] == [1]
+
+
+def test_language_training_holds_few_vectors_unpacked():
+    """The presence vectors are made up for the test: two languages that differ in their first cells."""
+    packed = np.packbits(np.random.default_rng(1).random((1200, 1 << language.BITS), np.float32) < 0.02, axis=1)
+    packed[::2, :20], packed[1::2, :20] = 255, 0
+    tracemalloc.start()
+    model = language.fit(packed, ["a", "b"] * 600)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
+    assert model.weights[:160, 0].min() > model.weights[:160, 1].max()
