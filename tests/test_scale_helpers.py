@@ -104,3 +104,11 @@ def test_schema_checks_spread_their_keys(spark, monkeypatch):
         assert check(tables).rdd.getNumPartitions() >= 40
     missing = quality.check_foreign_keys(tables).where("column_name = 'content_id'")
     assert sorted(r.n for r in missing.collect())[-2:] == [1, 2] and missing.count() == 39_999
+
+
+def test_counted_rows_are_numbered_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 1000)
+    numbered = running_counts(spark.range(40_000), "id", {"rank": None}, rows=40_000)
+    per_task = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 30 and max(r["count"] for r in per_task) < 5000
+    assert numbered.where("rank != id + 1").isEmpty()
