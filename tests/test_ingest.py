@@ -1,8 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
-from agora.operators import ingest
+from agora.operators import ingest, skew
 from agora.plans import jobs, queries
-from agora.sources.store import read_table
+from agora.sources.store import read_store, read_table
 from conftest import ODD, SMALL, assert_same_rows, duck_rows
 
 CASES = [
@@ -24,3 +25,14 @@ CASES = [
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, root, name, query, sql):
     assert_same_rows(query(spark, root), sql, root)
+
+
+def test_event_batches_are_prepared_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    # Made up for the test: one event for each of 4,000 accounts.
+    events = spark.range(4000).select(
+        F.col("id").alias("event_seq"), F.col("id").alias("user_id"), F.lit("none").alias("action"),
+        F.lit("2025-01-01").cast("timestamp_ntz").alias("created_at"), F.lit("text").alias("text"), F.lit(None).cast("bigint").alias("topic_id"))
+    prepared = ingest.prepared_events(events, read_store(spark, SMALL))
+    per_task = prepared.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 4000 and max(r["count"] for r in per_task) < 500
