@@ -16,6 +16,7 @@ from agora.functions.expressions import (
 from agora.operators.relations import (
     align_to_days, chains_by_day, content_before_day, content_of_type, content_on_day, day_range, day_spine, message_chains, once,
     order_by_day, registered_users, user_flags)
+from agora.operators.skew import spread
 from agora.schema import CREATE_TOPIC, MESSAGE, TOPIC, Tables
 
 # Days of the month: topic growth always looks at every earlier day, even below ``min_day``.
@@ -24,14 +25,14 @@ MONTH_DAYS = (1, 31)
 
 def new_accounts_by_day(users: DataFrame) -> DataFrame:
     """Registered users created per day of month, with a last NULL-day row for undated ones."""
-    reg = registered_users(users).select(day_key("created_at").alias("day"), "user_id")
+    reg = spread(registered_users(users).select(day_key("created_at").alias("day"), "user_id"), "user_id", users.count())
     return order_by_day(reg.groupBy("day").agg(F.count_distinct("user_id").alias("new_accounts")))
 
 
 def content_counts_by_day(content: DataFrame) -> DataFrame:
     """New messages and new topics per day of month from one scan of the content table."""
     kinds = once(content.where(F.col("type").isin(MESSAGE, TOPIC))
-                 .select("content_id", "type", day_key("created_at").alias("day")), "content_id")
+                 .select("content_id", "type", day_key("created_at").alias("day")), "content_id", content.count())
     return kinds.groupBy("day").agg(
         F.count_if(F.col("type") == MESSAGE).alias("new_messages"),
         F.count_if(F.col("type") == TOPIC).alias("new_topics"))

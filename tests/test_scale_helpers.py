@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from agora.operators import quality, skew
+from agora.operators import quality, relations, skew
 from agora.operators.ids import assign_ids, running_count, running_counts, running_max_before
 from agora.operators.ordered import time_bucket, with_neighbours
 from agora.operators.skew import hot_keys, join_hot_split, spread
-from agora.schema import STORE_TABLES, Tables
+from agora.schema import MESSAGE, STORE_TABLES, Tables
 
 
 @pytest.fixture(scope="module")
@@ -112,3 +112,17 @@ def test_counted_rows_are_numbered_in_tasks_of_bounded_size(spark, monkeypatch):
     per_task = numbered.groupBy(F.spark_partition_id()).count().collect()
     assert len(per_task) > 30 and max(r["count"] for r in per_task) < 5000
     assert numbered.where("rank != id + 1").isEmpty()
+
+
+def test_authors_of_messages_are_looked_up_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 1000)
+    frames = {name: spark.createDataFrame([], schema) for name, schema in STORE_TABLES.items()}
+    rows = spark.range(40_000)
+    now = F.lit("2025-01-05 10:00:00").cast("timestamp_ntz")
+    tables = Tables.from_names(frames | {
+        "forum_content": rows.select(F.col("id").alias("content_id"), F.lit(MESSAGE).alias("type"), now.alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("deleted_at")),
+        "content_links": rows.select("id", (F.col("id") + 7).alias("log_id"), F.col("id").alias("content_id")),
+        "activity_logs": rows.select((F.col("id") + 7).alias("log_id"), (F.col("id") % 100).alias("user_id"), F.lit(8).cast("bigint").alias("action_id"),
+                                     F.lit(True).alias("is_success"), now.alias("created_at"))})
+    per_task = relations.message_chains(tables).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 40_000 and max(r["count"] for r in per_task) < 2000
