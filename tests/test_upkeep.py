@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from agora.operators import exports, link_recovery, recommend, removal, search, sessions
+from agora.operators import exports, link_recovery, recommend, removal, search, sessions, skew
 from agora.plans import queries, upkeep
 from agora.schema import CREATE_TOPIC, MESSAGE, STORE_TABLES, TOPIC, WRITE_MESSAGE
 from agora.session import new_work_path
@@ -170,3 +170,11 @@ def test_suggestions_find_more_left_out_topics_than_popularity(spark):
     hits = sum(topic in chosen[user] for user, topic in left_out.items())
     by_crowd = sum(topic in [t for t in crowd if t not in own[user]][:5] for user, topic in left_out.items())
     assert hits > 2 * by_crowd and hits > 0.15 * len(left_out), (hits, by_crowd, len(left_out))
+
+
+def test_accounts_meet_their_short_lists_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 1000)
+    joined = spark.range(2400).select((F.col("id") % 200).alias("user_id"), (F.col("id") * 7 % 61).alias("topic_id"))
+    found = recommend.suggest_topics(joined, joined.select("user_id"), joined.select("topic_id"))
+    assert found.rdd.getNumPartitions() >= 200 * recommend.SHORTLIST // 1000
+    assert found.groupBy("user_id").count().where("count = 5").count() == 200
